@@ -1,0 +1,27 @@
+"""The six published tables, the snapshot choice and the one-run build, against reference SQL."""
+
+import pytest
+
+from corazon.jobs import silver
+from corazon.plans import reference_sql
+from tests.compare import assert_same_rows
+
+CORE = [
+    "discharge_latest_snapshot",
+    "discharge_detail",
+    "discharge_summary",
+    "mortality_detail",
+    "mortality_summary",
+    "population_total",
+    "population_by_age",
+]
+
+
+@pytest.mark.parametrize("name", CORE)
+def test_core_tables_match_reference_sql(spark, small_dir, duck_small, name):
+    assert_same_rows(getattr(silver, name)(spark, small_dir), duck_small, reference_sql(name))
+
+
+@pytest.mark.parametrize("name", CORE)
+def test_core_tables_on_odd_rows(spark, odd_dir, duck_odd, name):
+    assert_same_rows(getattr(silver, name)(spark, odd_dir), duck_odd, reference_sql(name))
