@@ -3,7 +3,7 @@
 from corazon.operators.columns import ensure_columns, uppercase_columns, union_by_name
 from corazon.operators.lookups import BROADCAST_MAX_ROWS, CatalogLookup, add_label, bounded_broadcast
 from corazon.operators.reshape import POPULATION_BANDS, sum_bands, unpivot_bands
-from corazon.operators.sinks import overwrite_table, write_partitioned
+from corazon.operators.sinks import overwrite_table, write_clustered, write_partitioned
 
 __all__ = [
     "BROADCAST_MAX_ROWS",
@@ -17,5 +17,6 @@ __all__ = [
     "union_by_name",
     "unpivot_bands",
     "uppercase_columns",
+    "write_clustered",
     "write_partitioned",
 ]

@@ -67,3 +67,29 @@ class Catalogs:
         return cls.from_tables(
             read_table(spark, data_dir, STATES), read_table(spark, data_dir, ICD10), read_table(spark, data_dir, CODES)
         )
+
+
+@dataclass(frozen=True)
+class CatalogFile:
+    """A catalog kept as a delimited text file with a header line."""
+
+    name: str
+    path: str
+    key: str
+    label: str
+    sep: str = "|"
+    encoding: str = "UTF-8"
+
+
+def read_catalog_file(spark: SparkSession, spec: CatalogFile) -> DataFrame:
+    """One catalog file as (CATALOGO, CLAVE, DESCRIP), every value kept as text.
+
+    Keys are read as text, so no inference pass is made and codes keep their written form.
+    """
+    raw = spark.read.csv(spec.path, sep=spec.sep, encoding=spec.encoding, header=True, inferSchema=False)
+    return raw.select(F.lit(spec.name).alias("CATALOGO"), F.col(spec.key).alias("CLAVE"), F.col(spec.label).alias("DESCRIP"))
+
+
+def load_catalog_files(spark: SparkSession, specs: list[CatalogFile]) -> dict[str, DataFrame]:
+    """One lookup table per catalog file, each with its own delimiter and encoding."""
+    return {spec.name: read_catalog_file(spark, spec) for spec in specs}
