@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def overwrite_table(df: DataFrame, path: str) -> DataFrame:
@@ -29,13 +28,12 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], rep
     writer.parquet(path)
 
 
-def write_clustered(df: DataFrame, path: str, partition_by: Sequence[str], files_per_partition: int = 4) -> None:
-    """Replace a table partitioned by ``partition_by`` with at most ``files_per_partition`` files per folder.
+def write_clustered(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace a table partitioned by ``partition_by``, with few, well-sized files per folder.
 
-    Rows are shuffled on the partition values plus a spread key derived from a hash of the whole
-    row, so one large partition value is written by several tasks instead of one, and a retried
-    task always receives the same rows.
+    The rebalance hint shuffles rows on the partition values and lets adaptive execution split a
+    partition value that is too large for one task and merge the small ones, so a hot value is
+    written by several tasks and a small table does not explode into thousands of tiny files.
     """
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
-    clustered = df.repartition(*[F.col(c) for c in partition_by], spread)
-    clustered.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    balanced = df.hint("rebalance", *partition_by)
+    balanced.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
