@@ -4,12 +4,25 @@ Every plan is a function of DataFrames returning a DataFrame; nothing runs until
 collects the result, so Catalyst sees and optimises the whole chain.
 """
 
+import re
 from pathlib import Path
 
 
 def reference_sql(name: str) -> str:
-    """The DuckDB SQL that states what query ``name`` returns, over the raw tables as views."""
-    return Path(__file__).with_name(f"{name}.sql").read_text()
+    """The DuckDB SQL that states what query ``name`` returns, over the raw tables as views.
+
+    A file may start with ``-- uses: a, b``: the SQL of ``a`` and ``b`` is then placed in front as
+    common table expressions of those names.
+    """
+    text = Path(__file__).with_name(f"{name}.sql").read_text()
+    uses = [d.strip() for line in re.findall(r"^-- uses: (.+)$", text, re.M) for d in line.split(",")]
+    if not uses:
+        return text
+    ctes = ",\n".join(f"{dep} AS (\n{reference_sql(dep)}\n)" for dep in uses)
+    body = "\n".join(line for line in text.splitlines() if not line.startswith("--"))
+    if body.lstrip().upper().startswith("WITH "):
+        return f"WITH {ctes},\n{body.lstrip()[5:]}"
+    return f"WITH {ctes}\n{body}"
 
 
 def reference_sql_names() -> list[str]:

@@ -83,10 +83,11 @@ def discharge_records(rows: DataFrame) -> DataFrame:
     )
 
 
-def label_discharges(records: DataFrame, catalogs: Catalogs) -> DataFrame:
+def label_discharges(records: DataFrame, catalogs: Catalogs, carry: tuple[str, ...] = ()) -> DataFrame:
     """Add the seven catalog labels and the age band, in the detail table's column order.
 
-    Text codes match a catalog key when their integer value equals it ('01' matches 1).
+    Text codes match a catalog key when their integer value equals it ('01' matches 1). Columns
+    named in ``carry`` are kept after the detail columns.
     """
     df = add_label(records, catalogs.icd10, F.col("AFECPRIN"), "DESCRIPCION_CAUSA")
     df = add_label(df, catalogs.code(YES_NO), lenient_int("NACIOEN"), "NACIO_EN_HOSPITAL")
@@ -97,12 +98,12 @@ def label_discharges(records: DataFrame, catalogs: Catalogs) -> DataFrame:
     df = add_label(df, catalogs.code(MONTHS), F.col("MES_ESTADISTICO"), "MES_EGRESO")
     return df.withColumns(
         {"RANGO_EDAD": age_band("EDAD"), "SEXO": harmonize_sex_label("SEXO_CATALOGO")}
-    ).select(*DETAIL_COLUMNS)
+    ).select(*DETAIL_COLUMNS, *carry)
 
 
-def discharge_detail(rows: DataFrame, catalogs: Catalogs) -> DataFrame:
+def discharge_detail(rows: DataFrame, catalogs: Catalogs, carry: tuple[str, ...] = ()) -> DataFrame:
     """The labelled heart-disease discharge detail of the given raw rows (one row per kept row)."""
-    return label_discharges(discharge_records(rows), catalogs)
+    return label_discharges(discharge_records(rows), catalogs, carry)
 
 
 def order_detail_for_write(detail: DataFrame) -> DataFrame:
