@@ -38,8 +38,12 @@ def lenient_int(col: str | Column) -> Column:
 
 
 def starts_with_code(col: str | Column, prefix: str = "I") -> Column:
-    """True when the code starts with ``prefix``: case-sensitive, untrimmed, NULL is false."""
-    return F.coalesce(as_column(col).startswith(prefix), F.lit(False))
+    """True when the code starts with ``prefix``: case-sensitive and untrimmed; NULL for a NULL code.
+
+    Used as a filter, a NULL code is dropped, and the plain prefix test is pushed down to the
+    Parquet scan, where row groups whose code range cannot match are skipped.
+    """
+    return as_column(col).startswith(prefix)
 
 
 def code_category(col: str | Column, length: int = 3) -> Column:

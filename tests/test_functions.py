@@ -72,4 +72,4 @@ def test_sentinels_and_labels(spark):
     assert _map(spark, ["MUJER", "Mujer", None, "HOMBRE"], harmonize_sex_label) == [
         "MUJERES", "DESCONOCIDO", "DESCONOCIDO", "HOMBRES"]
     assert _map(spark, [1, 2, 9, None], sex_label_from_code, "int") == ["HOMBRES", "MUJERES", "DESCONOCIDO", "DESCONOCIDO"]
-    assert _map(spark, ["I219", "i219", " I10X", None, "J189"], starts_with_code) == [True, False, False, False, False]
+    assert _map(spark, ["I219", "i219", " I10X", None, "J189"], starts_with_code) == [True, False, False, None, False]
