@@ -21,13 +21,37 @@ DISCHARGE_DATE_FORMATS = (
 )
 
 
+FIXED_WIDTH_LETTERS = set("yMdHms")
+
+
+def _shape_test(text: Column, fmt: str) -> Column | None:
+    """For a fixed-width numeric layout, a cheap test that the text has its length and separators.
+
+    Such a layout can only parse text of exactly its length, so other texts skip the (costly)
+    failing parse attempt. Returns None for layouts of variable width.
+    """
+    if not all(ch in FIXED_WIDTH_LETTERS or not ch.isalpha() for ch in fmt) or "'" in fmt:
+        return None
+    test = F.length(text) == len(fmt)
+    for pos, ch in enumerate(fmt):
+        if ch not in FIXED_WIDTH_LETTERS:
+            test = test & (F.substring(text, pos + 1, 1) == ch)
+    return test
+
+
 def parse_date_formats(col: str | Column, formats: Sequence[str] = DISCHARGE_DATE_FORMATS) -> Column:
     """The date of the first layout that parses the whole text, time of day dropped; else NULL.
 
     Parsing is strict: two-digit day and month, existing calendar dates, no surrounding spaces.
+    Each value is only parsed with the layouts whose length and separators it has.
     """
     text = as_column(col).cast("string")
-    return F.coalesce(*[F.try_to_date(text, fmt) for fmt in formats])
+    attempts = []
+    for fmt in formats:
+        shape = _shape_test(text, fmt)
+        parsed = F.try_to_date(text, fmt)
+        attempts.append(parsed if shape is None else F.when(shape, parsed))
+    return F.coalesce(*attempts)
 
 
 def date_from_parts(day: str | Column, month: str | Column, year: str | Column) -> Column:

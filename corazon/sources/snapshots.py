@@ -86,13 +86,11 @@ class VersionedTable:
 
 
 def merge_snapshots_into(table: VersionedTable, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Merge every snapshot date found in ``rows``, oldest first, into ``table``; return the result.
+    """Merge every snapshot in ``rows`` into ``table`` as if merged one date after another.
 
-    Merging a snapshot that was merged before changes nothing.
+    Merging dates in ascending order leaves, for each key, its row from the newest snapshot that
+    holds it; ranking rows by snapshot date first gives that result in a single merge, so the table
+    is rewritten once however many snapshots arrive. Merging a snapshot again changes nothing.
     """
-    dates = [r[0] for r in rows.select(SNAPSHOT).distinct().orderBy(SNAPSHOT).collect()]  # one row per snapshot
     current = table.read()
-    for date in dates:
-        snapshot = rows.where(F.col(SNAPSHOT) == F.lit(date))
-        current = table.write(merge_snapshot(current, snapshot, keys, order))
-    return current
+    return table.write(merge_snapshot(current, rows, keys, (SNAPSHOT, *order)))

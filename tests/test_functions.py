@@ -73,3 +73,20 @@ def test_sentinels_and_labels(spark):
         "MUJERES", "DESCONOCIDO", "DESCONOCIDO", "HOMBRES"]
     assert _map(spark, [1, 2, 9, None], sex_label_from_code, "int") == ["HOMBRES", "MUJERES", "DESCONOCIDO", "DESCONOCIDO"]
     assert _map(spark, ["I219", "i219", " I10X", None, "J189"], starts_with_code) == [True, False, False, None, False]
+
+
+def test_layout_guard_never_changes_a_result(spark):
+    """Random date-like texts parse the same with and without the length-and-separator guard."""
+    import random
+
+    from corazon.functions.dates import DISCHARGE_DATE_FORMATS
+
+    rng = random.Random(11)
+    pieces = ["2020", "1999", "03", "3", "12", "31", "29", "02", "13", "00", "-", "/", " ", ":", "08", "59", ".000", "24"]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(1, 9))) for _ in range(3000)]
+    texts += ["2020-02-29", "2021-02-29", "29/02/2020", "02/29/2020", "2020-03-04 23:59:59", "04/05/2023 00:00"]
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    naive = F.coalesce(*[F.try_to_date("v", fmt) for fmt in DISCHARGE_DATE_FORMATS])
+    mismatches = df.where(~parse_date_formats("v").eqNullSafe(naive)).count()
+    parsed = df.where(parse_date_formats("v").isNotNull()).count()
+    assert mismatches == 0 and parsed > 0
