@@ -67,3 +67,19 @@ def test_describe_and_drift(spark, scratch):
     assert described["bronze/poblacion_2020.csv"]["LEIDO"] is False
     drift = {(r["RUTA"], r["COLUMNA"], r["ESTADO"]) for r in schema_drift(describe_files(spark, root)).collect()}
     assert drift == {("bronze/egresos_2015_c.txt", "VEZ", "FALTA"), ("bronze/egresos_2023_d.csv", "DIAG_TEXTO", "EXTRA")}
+
+
+def test_delimited_round_trip(spark, small_dir, scratch):
+    """Deaths and population written as CSV with lower-case headers read back equal to the tables."""
+    from corazon.sources.delimited import read_deaths_csv, read_population_csv
+    from tests.compare import rows_of_spark
+
+    for table, reader in (("defunciones", read_deaths_csv), ("poblacion", read_population_csv)):
+        frame = spark.read.parquet(os.path.join(small_dir, f"{table}.parquet"))
+        path = os.path.join(scratch, table)
+        frame.toDF(*[c.lower() for c in frame.columns]).write.csv(
+            path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        )
+        back = reader(spark, path).select(*frame.columns)
+        assert back.schema == frame.schema or [f.dataType for f in back.schema] == [f.dataType for f in frame.schema]
+        assert rows_of_spark(back) == rows_of_spark(frame)
