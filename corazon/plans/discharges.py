@@ -19,7 +19,7 @@ from corazon.functions import (
     parse_date_formats,
     starts_with_code,
 )
-from corazon.operators import add_label, ensure_columns
+from corazon.operators import add_label, bounded_broadcast, ensure_columns
 from corazon.sources.catalogs import DISCHARGE_REASON, MONTHS, OCCASION, SEX, YES_NO, Catalogs
 from corazon.sources.tables import DISCHARGE_FIELDS, SNAPSHOT, SOURCE
 
@@ -42,11 +42,13 @@ DETAIL_ORDER_TIEBREAK = ("ENTIDAD", "EGRESO", "ID")
 def latest_snapshot(rows: DataFrame) -> DataFrame:
     """Rows of the newest snapshot (greatest FECHA_CORTE) of each source (FUENTE).
 
-    The newest date per source is a tiny aggregate over two pruned columns; the semi-join back to
-    the rows is broadcast by adaptive execution once that aggregate's real size is known, so the
-    rows themselves are never shuffled.
+    The newest date per source is a tiny aggregate over two pruned columns with one row per
+    source. It is counted first and broadcast when within the bound, so the rows themselves are
+    never shuffled and a source holding most of the rows cannot overload one task; past the bound
+    the semi-join shuffles and adaptive execution splits skewed partitions.
     """
     newest = rows.groupBy(SOURCE).agg(F.max(SNAPSHOT).alias(SNAPSHOT))
+    newest = bounded_broadcast(newest, newest.count())
     return rows.join(newest, [SOURCE, SNAPSHOT], "left_semi").select(*rows.columns)
 
 
@@ -109,9 +111,11 @@ def discharge_detail(rows: DataFrame, catalogs: Catalogs, carry: tuple[str, ...]
 def order_detail_for_write(detail: DataFrame) -> DataFrame:
     """Global order of the written detail: year, state name, month label, NULLs first.
 
-    Extra trailing keys let the range partitioner split a large (year, state, month) group.
+    Extra trailing keys, ending with each row's position in its input split, let the range
+    partitioner split a large (year, state, month) group, even one made of identical copies.
     """
-    return detail.orderBy(*[F.col(c).asc_nulls_first() for c in DETAIL_ORDER + DETAIL_ORDER_TIEBREAK])
+    keys = [F.col(c).asc_nulls_first() for c in DETAIL_ORDER + DETAIL_ORDER_TIEBREAK]
+    return detail.orderBy(*keys, F.monotonically_increasing_id())
 
 
 def discharge_summary(detail: DataFrame) -> DataFrame:
