@@ -49,9 +49,7 @@ def medium_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd_dir(data_root) -> str:
     """The small copy of the tables with NULLs, repeated rows and repeated keys."""
-    return os.path.join(os.path.dirname(os.path.normpath(data_root)), "odd") if not os.path.isdir(
-        os.path.join(data_root, "odd")
-    ) else os.path.join(data_root, "odd")
+    return os.path.join(data_root, "odd")
 
 
 @pytest.fixture(scope="session")
