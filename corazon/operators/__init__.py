@@ -1,6 +1,6 @@
 """DataFrame -> DataFrame building blocks used by the pipelines."""
 
-from corazon.operators.columns import ensure_columns, uppercase_columns, union_by_name
+from corazon.operators.columns import ensure_columns, spread_over_cores, uppercase_columns, union_by_name
 from corazon.operators.lookups import BROADCAST_MAX_ROWS, CatalogLookup, add_label, bounded_broadcast
 from corazon.operators.reshape import POPULATION_BANDS, sum_bands, unpivot_bands
 from corazon.operators.sinks import overwrite_table, write_clustered, write_partitioned
@@ -12,6 +12,7 @@ __all__ = [
     "add_label",
     "bounded_broadcast",
     "ensure_columns",
+    "spread_over_cores",
     "overwrite_table",
     "sum_bands",
     "union_by_name",

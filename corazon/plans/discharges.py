@@ -19,7 +19,7 @@ from corazon.functions import (
     parse_date_formats,
     starts_with_code,
 )
-from corazon.operators import add_label, bounded_broadcast, ensure_columns
+from corazon.operators import add_label, bounded_broadcast, ensure_columns, spread_over_cores
 from corazon.sources.catalogs import DISCHARGE_REASON, MONTHS, OCCASION, SEX, YES_NO, Catalogs
 from corazon.sources.tables import DISCHARGE_FIELDS, SNAPSHOT, SOURCE
 
@@ -54,7 +54,7 @@ def latest_snapshot(rows: DataFrame) -> DataFrame:
 
 def typed_discharges(rows: DataFrame) -> DataFrame:
     """Every raw row with dates parsed, integers cast and ``ANIO`` from the discharge date."""
-    r = ensure_columns(rows, DISCHARGE_FIELDS)
+    r = spread_over_cores(ensure_columns(rows, DISCHARGE_FIELDS))
     return r.withColumns(
         {
             "INGRE": parse_date_formats("INGRE"),
