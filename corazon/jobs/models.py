@@ -6,8 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from corazon.jobs._inputs import Inputs
-from corazon.jobs.reports import _age_rates, _death_summary
-from corazon.jobs.silver import discharge_detail_frame
+from corazon.jobs.silver import age_rates_frame, death_summary_frame, discharge_detail_frame
 from corazon.plans import models, population
 
 
@@ -21,7 +20,7 @@ def population_raking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mortality_poisson_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Poisson regression of heart-disease deaths on band, sex and state with population exposure."""
-    return models.mortality_poisson_model(_age_rates(Inputs(spark, data_dir, "mortality_poisson_model")))
+    return models.mortality_poisson_model(age_rates_frame(Inputs(spark, data_dir, "mortality_poisson_model")))
 
 
 def discharge_outcome_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +30,9 @@ def discharge_outcome_classifier(spark: SparkSession, data_dir: str) -> DataFram
 
 def death_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear-trend forecast of next year's heart-disease deaths per state and sex."""
-    return models.death_count_forecast(_death_summary(Inputs(spark, data_dir, "death_count_forecast")))
+    return models.death_count_forecast(death_summary_frame(Inputs(spark, data_dir, "death_count_forecast")))
 
 
 def state_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """States grouped by their age-specific heart-disease death-rate profiles."""
-    return models.state_profile_clusters(_age_rates(Inputs(spark, data_dir, "state_profile_clusters")))
+    return models.state_profile_clusters(age_rates_frame(Inputs(spark, data_dir, "state_profile_clusters")))

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from corazon.jobs._inputs import Inputs
-from corazon.jobs.silver import current_discharges, death_detail_frame, discharge_detail_frame
+from corazon.jobs.silver import (
+    age_rates_frame,
+    current_discharges,
+    death_detail_frame,
+    death_summary_frame,
+    discharge_detail_frame,
+)
 from corazon.operators import overwrite_table
 from corazon.plans import (
     death_reports,
@@ -188,30 +194,21 @@ def age_sex_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Indicators -----------------------------------------------------------------------------------
 
-def _death_summary(inputs: Inputs) -> DataFrame:
-    return mortality.mortality_summary(death_detail_frame(inputs))
-
-
 def heart_mortality_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heart-disease deaths per 100,000 by state, year and sex."""
     inputs = _inputs(spark, data_dir, "heart_mortality_rates")
     totals = population.population_total(inputs.population, inputs.catalogs)
-    return indicators.heart_mortality_rates(_death_summary(inputs), totals)
-
-
-def _age_rates(inputs: Inputs) -> DataFrame:
-    by_age = population.population_by_age(inputs.population, inputs.catalogs)
-    return indicators.age_specific_mortality_rates(_death_summary(inputs), by_age)
+    return indicators.heart_mortality_rates(death_summary_frame(inputs), totals)
 
 
 def age_specific_mortality_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heart-disease deaths per 100,000 by state, year, sex and band, zero-death strata included."""
-    return _age_rates(_inputs(spark, data_dir, "age_specific_mortality_rates"))
+    return age_rates_frame(_inputs(spark, data_dir, "age_specific_mortality_rates"))
 
 
 def age_standardized_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Directly age-standardised heart-disease death rates by state, year and sex."""
-    return indicators.age_standardized_mortality(_age_rates(_inputs(spark, data_dir, "age_standardized_mortality")))
+    return indicators.age_standardized_mortality(age_rates_frame(_inputs(spark, data_dir, "age_standardized_mortality")))
 
 
 def discharge_rates_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,7 +233,7 @@ def hospital_vs_registered_deaths(spark: SparkSession, data_dir: str) -> DataFra
 
 def excess_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heart-disease deaths of 2020-2024 against the 2015-2019 mean, per state and sex."""
-    return indicators.excess_mortality(_death_summary(_inputs(spark, data_dir, "excess_mortality")))
+    return indicators.excess_mortality(death_summary_frame(_inputs(spark, data_dir, "excess_mortality")))
 
 
 def heart_code_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corazon.jobs._inputs import Inputs
 from corazon.operators import overwrite_table
-from corazon.plans import discharges, mortality, population
+from corazon.plans import discharges, indicators, mortality, population
 
 # Published table names.
 DEATH_DETAIL_TABLE = "mortalidad_inegi_per_people"
@@ -30,6 +30,16 @@ def discharge_detail_frame(inputs: Inputs) -> DataFrame:
     return discharges.discharge_detail(current_discharges(inputs), inputs.catalogs)
 
 
+def death_summary_frame(inputs: Inputs) -> DataFrame:
+    return mortality.mortality_summary(death_detail_frame(inputs))
+
+
+def age_rates_frame(inputs: Inputs) -> DataFrame:
+    """Age-specific heart-disease death rates, the input of the standardised rates and models."""
+    by_age = population.population_by_age(inputs.population, inputs.catalogs)
+    return indicators.age_specific_mortality_rates(death_summary_frame(inputs), by_age)
+
+
 def write_death_tables(inputs: Inputs) -> dict[str, DataFrame]:
     detail = overwrite_table(death_detail_frame(inputs), inputs.output(DEATH_DETAIL_TABLE))
     summary = overwrite_table(mortality.mortality_summary(detail), inputs.output(DEATH_SUMMARY_TABLE))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from corazon.functions import age_band, age_in_years, lenient_int, parse_date_formats
 from corazon.operators import ensure_columns
+from corazon.operators.series import with_previous_year
 from corazon.plans.discharges import INT_FIELDS
 from corazon.sources.tables import DISCHARGE_FIELDS, SNAPSHOT, SOURCE
 
@@ -69,19 +70,9 @@ def monthly_discharge_trend(detail: DataFrame) -> DataFrame:
     return monthly.withColumn("ACUMULADO", F.sum("EGRESOS").over(running))
 
 
-def _with_previous_year(counts: DataFrame, keys: tuple[str, str], value: str, previous: str) -> DataFrame:
-    """Add the value of the same key in the calendar year before (NULL when that year is absent)."""
-    key, year = keys
-    before = counts.select(
-        F.col(key).alias("__k"), (F.col(year) + 1).alias("__y"), F.col(value).alias(previous)
-    )
-    joined = counts.join(before, (F.col(key) == F.col("__k")) & (F.col(year) == F.col("__y")), "left")
-    return joined.drop("__k", "__y")
-
-
 def discharge_year_over_year(detail: DataFrame) -> DataFrame:
     counts = detail.groupBy("ENTIDAD", "ANIO").agg(F.count(F.lit(1)).alias("EGRESOS"))
-    joined = _with_previous_year(counts, ("ENTIDAD", "ANIO"), "EGRESOS", "PREVIO")
+    joined = with_previous_year(counts, ("ENTIDAD", "ANIO"), "EGRESOS", "PREVIO")
     change = (F.col("EGRESOS") - F.col("PREVIO")).cast("double") / F.col("PREVIO")
     return joined.select("ENTIDAD", "ANIO", "EGRESOS", "PREVIO", change.alias("CAMBIO"))
 

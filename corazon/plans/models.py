@@ -236,6 +236,9 @@ def state_profile_clusters(age_rates: DataFrame, k: int = 4, seed: int = 7) -> D
         assembled
     )
     states = scaled.count()
-    model = KMeans(k=max(1, min(k, states)), seed=seed, maxIter=50).fit(scaled)
+    if states < 2:
+        # K-means needs two clusters at least; a single state (or none) forms one group.
+        return profiles.select("CLAVE_ENT", F.lit(0).alias("CLUSTER"), *AGE_BAND_LABELS)
+    model = KMeans(k=min(k, states), seed=seed, maxIter=50).fit(scaled)
     clustered = model.transform(scaled)
     return clustered.select("CLAVE_ENT", F.col("prediction").cast("int").alias("CLUSTER"), *AGE_BAND_LABELS)

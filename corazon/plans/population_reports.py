@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corazon.operators.reshape import POPULATION_BAND_COLUMNS
-from corazon.plans.discharge_reports import _with_previous_year
+from corazon.operators.series import with_previous_year
 
 STATE_RANGE = (1, 32)
 SEXES = ("HOMBRES", "MUJERES")
@@ -29,7 +29,7 @@ def both_sexes_in_states(frame: DataFrame, state: str = "CLAVE_ENT") -> DataFram
 def population_growth(totals: DataFrame) -> DataFrame:
     """Yearly growth of each state's population, both sexes together (from the per-sex totals)."""
     per_year = both_sexes_in_states(totals).groupBy("CLAVE_ENT", "ANO").agg(F.sum("POB_TOTAL").alias("POBLACION"))
-    joined = _with_previous_year(per_year, ("CLAVE_ENT", "ANO"), "POBLACION", "PREVIO")
+    joined = with_previous_year(per_year, ("CLAVE_ENT", "ANO"), "POBLACION", "PREVIO")
     growth = F.when(F.col("PREVIO") != 0, F.col("POBLACION") / F.col("PREVIO") - 1)
     return joined.select("CLAVE_ENT", "ANO", "POBLACION", "PREVIO", growth.cast("double").alias("CRECIMIENTO"))
 
