@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from corazon.operators import spread_over_cores
 from corazon.session import work_dir
 from corazon.sources import tables
 from corazon.sources.catalogs import Catalogs
@@ -22,7 +23,8 @@ class Inputs:
 
     @property
     def discharges(self) -> DataFrame:
-        return self.table(tables.DISCHARGES)
+        """Raw discharge rows; parsing them is CPU-heavy, so a few-partition scan is spread over all cores."""
+        return spread_over_cores(self.table(tables.DISCHARGES))
 
     @property
     def deaths(self) -> DataFrame:

@@ -90,3 +90,25 @@ def test_layout_guard_never_changes_a_result(spark):
     mismatches = df.where(~parse_date_formats("v").eqNullSafe(naive)).count()
     parsed = df.where(parse_date_formats("v").isNotNull()).count()
     assert mismatches == 0 and parsed > 0
+
+
+def test_lenient_int_matches_its_definition(spark):
+    """Random short texts: an optional sign and decimal digits within 32 bits, surrounding blanks
+    ignored, is an integer; anything else is NULL."""
+    import random
+    import re
+
+    rng = random.Random(5)
+    alphabet = "0123456789+- \t.eE" + "x"
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(4000)]
+    texts += ["2147483647", "2147483648", "-2147483648", "-2147483649", "0000000000000000042", "+0", "-0"]
+
+    def expected(text):
+        core = text.strip(" \t")
+        if not re.fullmatch(r"[+-]?[0-9]+", core):
+            return None
+        value = int(core)
+        return value if -(2**31) <= value < 2**31 else None
+
+    got = _map(spark, texts, lenient_int)
+    assert got == [expected(t) for t in texts]
