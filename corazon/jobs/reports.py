@@ -286,3 +286,13 @@ def discharge_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = _inputs(spark, data_dir, "discharge_quarantine")
     frame = quality.discharge_quarantine(current_discharges(inputs))
     return overwrite_table(frame, inputs.output("egresos_dgis_cuarentena"))
+
+
+def death_record_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Death records with unknown dates, age or sex, per registration year and state."""
+    return quality.death_record_completeness(_inputs(spark, data_dir, "death_record_completeness").deaths)
+
+
+def discharge_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per re-downloaded source, the records the newest snapshot added, dropped or changed, by field."""
+    return quality.discharge_snapshot_changes(_inputs(spark, data_dir, "discharge_snapshot_changes").discharges)

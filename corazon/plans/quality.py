@@ -7,12 +7,21 @@ or a heavily repeated row is collapsed inside each task before anything is shuff
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corazon.functions import harmonize_sex_label, lenient_int, parse_date_formats, sex_label_from_code, starts_with_code
+from corazon.functions import (
+    decode_packed_age,
+    harmonize_sex_label,
+    lenient_int,
+    parse_date_formats,
+    sentinel_to_null,
+    sex_label_from_code,
+    starts_with_code,
+)
 from corazon.operators import add_label, bounded_broadcast
 from corazon.plans.discharges import STATE_RANGE, is_valid_discharge, typed_discharges
+from corazon.plans.mortality import BIRTH_DATE_PARTS, DEATH_DATE_PARTS
 from corazon.sources.catalogs import (
     DEATH_TYPE,
     DISCHARGE_REASON,
@@ -24,6 +33,7 @@ from corazon.sources.catalogs import (
     YES_NO,
     Catalogs,
 )
+from corazon.sources.snapshots import newest_row_per_key
 from corazon.sources.tables import LANDED_DISCHARGE_COLUMNS, SNAPSHOT, SOURCE
 
 DEATHS_SUBJECT = "DEFUNCIONES"
@@ -162,3 +172,80 @@ def discharge_quarantine(rows: DataFrame) -> DataFrame:
         F.col("__raw_ENTIDAD").alias("ENTIDAD"), reason.alias("MOTIVO"),
     )
     return flagged.where(F.col("MOTIVO").isNotNull())
+
+
+
+def _unknown_date(parts) -> Column:
+    gap = F.lit(False)
+    for part in parts:
+        gap = gap | sentinel_to_null(part).isNull()
+    return gap
+
+
+def death_record_completeness(deaths: DataFrame) -> DataFrame:
+    """Per registration year and state of residence, how many death records carry unknown values.
+
+    Every cause counts. A date is unknown when one of its parts is NULL or an unknown code (99, 999,
+    9999); an age when its packed code does not decode; a sex when it is neither 1 nor 2.
+    COMPLETAS counts records with none of these gaps.
+    """
+    flags = deaths.select(
+        "ANIO_REGIS", "ENT_RESID",
+        _unknown_date(DEATH_DATE_PARTS).alias("f_ocurr"),
+        _unknown_date(BIRTH_DATE_PARTS).alias("f_nacim"),
+        decode_packed_age("EDAD").isNull().alias("f_edad"),
+        (~F.coalesce(F.col("SEXO").isin(1, 2), F.lit(False))).alias("f_sexo"),
+    )
+    complete = ~(F.col("f_ocurr") | F.col("f_nacim") | F.col("f_edad") | F.col("f_sexo"))
+    counts = flags.groupBy("ANIO_REGIS", "ENT_RESID").agg(
+        F.count(F.lit(1)).alias("FILAS"),
+        F.count(F.when(F.col("f_ocurr"), 1)).alias("FECHA_OCURR_DESCONOCIDA"),
+        F.count(F.when(F.col("f_nacim"), 1)).alias("FECHA_NACIM_DESCONOCIDA"),
+        F.count(F.when(F.col("f_edad"), 1)).alias("EDAD_DESCONOCIDA"),
+        F.count(F.when(F.col("f_sexo"), 1)).alias("SEXO_DESCONOCIDO"),
+        F.count(F.when(complete, 1)).alias("COMPLETAS"),
+    )
+    return counts.withColumn("PROPORCION_COMPLETAS", F.col("COMPLETAS") / F.col("FILAS"))
+
+
+def discharge_snapshot_changes(rows: DataFrame) -> DataFrame:
+    """What the newest download of each source changed against the download before it.
+
+    Each of the two snapshots is reduced to one row per record id (the greatest by its field
+    values, as in the merged current table). Ids in both are compared field by field, NULL equal to
+    NULL: CAMPO names a field and CAMBIOS counts ids whose value changed. CAMPO 'ALTAS' counts ids
+    only in the newer snapshot, 'BAJAS' ids only in the older one. Fields without changes and
+    sources landed once give no rows.
+    """
+    fields = list(LANDED_DISCHARGE_COLUMNS[3:])
+    # One row per landed snapshot, ranked newest first within its source: a small table.
+    snapshots = rows.select(SOURCE, SNAPSHOT).distinct().withColumn(
+        "__rank", F.row_number().over(Window.partitionBy(SOURCE).orderBy(F.col(SNAPSHOT).desc()))
+    ).where(F.col("__rank") <= 2)
+    compared = snapshots.groupBy(SOURCE).agg(
+        F.max(F.when(F.col("__rank") == 2, F.col(SNAPSHOT))).alias("FECHA_ANTERIOR"),
+        F.max(F.when(F.col("__rank") == 1, F.col(SNAPSHOT))).alias("FECHA_NUEVA"),
+    ).where(F.col("FECHA_ANTERIOR").isNotNull())
+    landed = snapshots.count()
+    snapshots = bounded_broadcast(snapshots, landed)
+    tagged = rows.join(snapshots, [SOURCE, SNAPSHOT]).select(SOURCE, "ID", "__rank", *fields)
+    per_key = newest_row_per_key(tagged, [SOURCE, "ID", "__rank"], fields)
+    newer = per_key.where(F.col("__rank") == 1).select(
+        SOURCE, "ID", F.lit(True).alias("__new"), *[F.col(f).alias(f"n_{f}") for f in fields]
+    )
+    older = per_key.where(F.col("__rank") == 2).select(
+        SOURCE, "ID", F.lit(True).alias("__old"), *[F.col(f).alias(f"o_{f}") for f in fields]
+    )
+    joined = newer.join(older, [SOURCE, "ID"], "full")
+    added = F.col("__old").isNull()
+    dropped = F.col("__new").isNull()
+    changes = [F.struct(F.lit("ALTAS").alias("c"), added.alias("x")),
+               F.struct(F.lit("BAJAS").alias("c"), dropped.alias("x"))]
+    changes += [
+        F.struct(F.lit(f).alias("c"), (~added & ~dropped & ~F.col(f"n_{f}").eqNullSafe(F.col(f"o_{f}"))).alias("x"))
+        for f in fields
+    ]
+    flagged = joined.select(SOURCE, F.explode(F.array(*changes)).alias("p")).where(F.col("p.x"))
+    counts = flagged.groupBy(SOURCE, F.col("p.c").alias("CAMPO")).agg(F.count(F.lit(1)).alias("CAMBIOS"))
+    labelled = counts.join(bounded_broadcast(compared, landed), SOURCE)
+    return labelled.select(SOURCE, "FECHA_ANTERIOR", "FECHA_NUEVA", "CAMPO", "CAMBIOS")
