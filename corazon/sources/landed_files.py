@@ -29,14 +29,20 @@ def _relative(path: Column, root: str) -> Column:
     return path.substr(F.instr(path, marker) + len(marker), F.length(path))
 
 
-def file_descriptions(spark: SparkSession, root: str, mark: str = DISCHARGE_FILE_MARK) -> DataFrame:
+def file_descriptions(
+    spark: SparkSession, root: str, mark: str = DISCHARGE_FILE_MARK, only_marked: bool = False
+) -> DataFrame:
     """One row per landed file under ``root``: RUTA (relative), SEPARADOR, COLUMNAS, LINEAS, LEIDO.
 
     The first line of a file is the earliest line of its first split; the line count covers every
-    split. LEIDO is true when the file name contains ``mark`` (case-sensitive).
+    split. LEIDO is true when the file name contains ``mark`` (case-sensitive). With
+    ``only_marked`` other files are skipped when the folder is listed and never read.
     """
+    reader = spark.read.option("recursiveFileLookup", "true")
+    if only_marked:
+        reader = reader.option("pathGlobFilter", f"*{mark}*")
     lines = (
-        spark.read.option("recursiveFileLookup", "true").text(root)
+        reader.text(root)
         .select(
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("block"),
@@ -85,7 +91,9 @@ def read_discharge_files(
     Columns a file lacks are NULL and columns outside ``fields`` are dropped. Empty fields are NULL;
     quoted fields may hold the delimiter. RUTA is the file's path relative to ``root``.
     """
-    described = file_descriptions(spark, root, mark).where("LEIDO").select("__path", "SEPARADOR", "__header")
+    described = file_descriptions(spark, root, mark, only_marked=True).where("LEIDO").select(
+        "__path", "SEPARADOR", "__header"
+    )
     groups: dict[tuple[str, str], list[str]] = defaultdict(list)
     for row in described.collect():  # one small row per file
         if row["__header"] is not None:
