@@ -143,7 +143,9 @@ def stratified_discharge_sample(detail: DataFrame, fraction: float = 0.01, seed:
     """Keep each detail row independently with probability ``fraction`` (Bernoulli sampling).
 
     Independent draws give every state a binomial share of its own rows, so the sample is
-    stratified without collecting any state's rows in one place. The seed makes reruns repeat.
+    stratified without collecting any state's rows in one place. The seed fixes the draw of each row
+    by its position in its partition, so reruns over the same input on the same cluster size give
+    the same sample.
     """
     sample = detail.sample(withReplacement=False, fraction=fraction, seed=seed)
     return sample.select("ID", "ENTIDAD", "ANIO", "EGRESO", "EDAD", "SEXO", "AFECPRIN")
