@@ -1,6 +1,12 @@
 """DataFrame -> DataFrame building blocks used by the pipelines."""
 
-from corazon.operators.columns import ensure_columns, spread_over_cores, uppercase_columns, union_by_name
+from corazon.operators.columns import (
+    compute_once,
+    ensure_columns,
+    spread_over_cores,
+    union_by_name,
+    uppercase_columns,
+)
 from corazon.operators.lookups import BROADCAST_MAX_ROWS, CatalogLookup, add_label, bounded_broadcast
 from corazon.operators.reshape import POPULATION_BANDS, sum_bands, unpivot_bands
 from corazon.operators.sinks import overwrite_table, write_clustered, write_partitioned
@@ -11,6 +17,7 @@ __all__ = [
     "POPULATION_BANDS",
     "add_label",
     "bounded_broadcast",
+    "compute_once",
     "ensure_columns",
     "spread_over_cores",
     "overwrite_table",

@@ -44,3 +44,17 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
+
+
+def compute_once(df: DataFrame, exprs: dict) -> DataFrame:
+    """Set columns from costly expressions, evaluated once per row even when filters read them.
+
+    When a filter on a projected column is pushed below the projection, Catalyst copies the
+    column's expression into the filter, so it runs twice. A filter cannot move below a generator
+    whose output it reads, so the values come from ``inline`` over a one-element array: one row per
+    input row, with the expressions computed once. Column order is kept; new names go last.
+    """
+    kept = [F.col(f"`{c}`") for c in df.columns if c not in exprs]
+    generated = F.inline(F.array(F.struct(*[expr.alias(name) for name, expr in exprs.items()])))
+    order = list(df.columns) + [name for name in exprs if name not in df.columns]
+    return df.select(*kept, generated).select(*[F.col(f"`{c}`") for c in order])

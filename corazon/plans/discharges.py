@@ -19,7 +19,7 @@ from corazon.functions import (
     parse_date_formats,
     starts_with_code,
 )
-from corazon.operators import add_label, bounded_broadcast, ensure_columns
+from corazon.operators import add_label, bounded_broadcast, compute_once, ensure_columns
 from corazon.sources.catalogs import DISCHARGE_REASON, MONTHS, OCCASION, SEX, YES_NO, Catalogs
 from corazon.sources.tables import DISCHARGE_FIELDS, SNAPSHOT, SOURCE
 
@@ -55,13 +55,9 @@ def latest_snapshot(rows: DataFrame) -> DataFrame:
 def typed_discharges(rows: DataFrame) -> DataFrame:
     """Every raw row with dates parsed, integers cast and ``ANIO`` from the discharge date."""
     r = ensure_columns(rows, DISCHARGE_FIELDS)
-    return r.withColumns(
-        {
-            "INGRE": parse_date_formats("INGRE"),
-            "EGRESO": parse_date_formats("EGRESO"),
-            **{c: lenient_int(c) for c in INT_FIELDS},
-        }
-    ).withColumn("ANIO", F.year("EGRESO"))
+    # Dates are parsed once per row even though the validation filter reads them again.
+    dated = compute_once(r, {"INGRE": parse_date_formats("INGRE"), "EGRESO": parse_date_formats("EGRESO")})
+    return dated.withColumns({c: lenient_int(c) for c in INT_FIELDS}).withColumn("ANIO", F.year("EGRESO"))
 
 
 def is_valid_discharge():

@@ -19,7 +19,7 @@ from corazon.functions import (
     sex_label_from_code,
     starts_with_code,
 )
-from corazon.operators import add_label, bounded_broadcast
+from corazon.operators import add_label, bounded_broadcast, compute_once
 from corazon.plans.discharges import STATE_RANGE, is_valid_discharge, typed_discharges
 from corazon.plans.mortality import BIRTH_DATE_PARTS, DEATH_DATE_PARTS
 from corazon.sources.catalogs import (
@@ -148,8 +148,8 @@ def source_quality_report(rows: DataFrame) -> DataFrame:
 def late_discharge_report(rows: DataFrame) -> DataFrame:
     """Discharges whose year differs from the year of the file that delivered them."""
     file_year = F.regexp_extract(SOURCE, r"egresos_(\d+)", 1).try_cast("int")
-    year = F.year(parse_date_formats("EGRESO"))
-    dated = rows.select(SOURCE, (year - file_year).alias("DESFASE"), year.alias("__anio"))
+    parsed = compute_once(rows.select(SOURCE, "EGRESO"), {"__anio": F.year(parse_date_formats("EGRESO"))})
+    dated = parsed.select(SOURCE, (F.col("__anio") - file_year).alias("DESFASE"), "__anio")
     return dated.where(F.col("__anio").isNotNull()).groupBy(SOURCE, "DESFASE").agg(
         F.count(F.lit(1)).alias("EGRESOS")
     )

@@ -54,3 +54,11 @@ def test_identical_copies_spread_over_sort_partitions(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(sizes) > 1 and max(r["count"] for r in sizes) < 20000
+
+
+def test_dates_parsed_once_below_the_validation_filter(spark, small_dir):
+    records = discharges.discharge_records(_raw(spark, small_dir, "egresos"))
+    plan = records._jdf.queryExecution().optimizedPlan().toString()
+    date_filters = [line for line in plan.splitlines() if "Filter" in line and "isnotnull(EGRESO" in line]
+    assert date_filters and all("coalesce" not in line for line in date_filters)
+    assert "Generate inline" in plan
