@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from corazon.operators import bounded_broadcast
 from corazon.plans.discharges import DETAIL_COLUMNS, SUMMARY_KEYS, discharge_detail
 from corazon.sources.catalogs import Catalogs
 from corazon.sources.tables import SNAPSHOT, SOURCE
@@ -58,9 +59,13 @@ def _newest_snapshots(seen: DataFrame) -> DataFrame:
 def read_detail(spark: SparkSession, sink: str) -> DataFrame:
     """The current detail: rows of committed batches from each source's newest snapshot."""
     seen = spark.read.parquet(f"{sink}/{SEEN}")
-    committed = seen.select(BATCH).distinct()
+    # One row per batch and snapshot seen: small, counted, then broadcast so the detail rows are
+    # never shuffled by source.
+    entries = seen.count()
+    committed = bounded_broadcast(seen.select(BATCH).distinct(), entries)
+    newest = bounded_broadcast(_newest_snapshots(seen), entries)
     rows = spark.read.parquet(f"{sink}/{ROWS}").join(committed, BATCH, "left_semi")
-    current = rows.join(_newest_snapshots(seen), [SOURCE, SNAPSHOT], "left_semi")
+    current = rows.join(newest, [SOURCE, SNAPSHOT], "left_semi")
     return current.select(*DETAIL_COLUMNS)
 
 
