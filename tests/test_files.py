@@ -83,3 +83,34 @@ def test_delimited_round_trip(spark, small_dir, scratch):
         back = reader(spark, path).select(*frame.columns)
         assert back.schema == frame.schema or [f.dataType for f in back.schema] == [f.dataType for f in frame.schema]
         assert rows_of_spark(back) == rows_of_spark(frame)
+
+
+def test_catalog_files_with_their_own_delimiter_and_encoding(spark, scratch):
+    """A Latin-1 pipe file and a UTF-8 comma file read back with accents and repeated keys intact."""
+    from corazon.sources.catalogs import CatalogFile, load_catalog_files
+
+    latin = os.path.join(scratch, "reasons.csv")
+    with open(latin, "w", encoding="iso-8859-1") as handle:
+        handle.write("CLAVE|DESCRIP\n1|CURACIÓN\n5|DEFUNCIÓN\n5|DEFUNCIÓN (REVISIÓN)\n")
+    comma = os.path.join(scratch, "types.csv")
+    with open(comma, "w", encoding="utf-8") as handle:
+        handle.write('CLAVE,DESCRIP\n1,Enfermedad\n5,"Operación, legal"\n')
+    specs = [
+        CatalogFile("MOT_EGRESO", latin, "CLAVE", "DESCRIP", "|", "ISO-8859-1"),
+        CatalogFile("TIPO_DEF", comma, "CLAVE", "DESCRIP", ",", "UTF-8"),
+    ]
+    tables = load_catalog_files(spark, specs)
+    assert sorted(tuple(r) for r in tables["MOT_EGRESO"].collect()) == [
+        ("MOT_EGRESO", "1", "CURACIÓN"), ("MOT_EGRESO", "5", "DEFUNCIÓN"), ("MOT_EGRESO", "5", "DEFUNCIÓN (REVISIÓN)")]
+    assert sorted(tuple(r) for r in tables["TIPO_DEF"].collect()) == [
+        ("TIPO_DEF", "1", "Enfermedad"), ("TIPO_DEF", "5", "Operación, legal")]
+
+
+def test_typed_csv_turns_junk_into_null(spark, scratch):
+    from corazon.sources.delimited import read_deaths_csv
+
+    path = os.path.join(scratch, "deaths.csv")
+    with open(path, "w", encoding="utf-8") as handle:
+        handle.write("ent_resid,causa_def,edad,extra\n15,I219,4065,a\nNA,I10X,,b\n3000000000, J189 ,4x,c\n")
+    rows = sorted((tuple(r) for r in read_deaths_csv(spark, path).collect()), key=str)
+    assert rows == sorted([(15, "I219", 4065, "a"), (None, "I10X", None, "b"), (None, " J189 ", None, "c")], key=str)
