@@ -7,6 +7,7 @@ row and record which snapshots they have seen; readers keep only each source's n
 * Detail: every micro-batch writes its detail rows and the snapshots it saw into folders named by
   batch id. A replayed batch rewrites the same folders with the same rows, so output is
   exactly-once across restarts; a batch counts only once its snapshot record is written.
+  ``publish_detail`` rewrites the rows that count now as a table of their own.
 * Summary: one streaming aggregation counts detail rows per snapshot and stratum, plus one marker
   group per snapshot seen; the state lives in the checkpoint, and every batch publishes the whole
   (small) table of counts, so each group appears once with its current count.
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from corazon.operators import bounded_broadcast
+from corazon.operators import bounded_broadcast, overwrite_table
 from corazon.plans.discharges import DETAIL_COLUMNS, SUMMARY_KEYS, discharge_detail
 from corazon.sources.catalogs import Catalogs
 from corazon.sources.tables import SNAPSHOT, SOURCE
@@ -69,6 +70,16 @@ def read_detail(spark: SparkSession, sink: str) -> DataFrame:
     return current.select(*DETAIL_COLUMNS)
 
 
+def publish_detail(spark: SparkSession, sink: str, table: str) -> DataFrame:
+    """Rewrite the current detail (newest snapshot of each source) as the table at ``table``.
+
+    The sink keeps every batch as an append-only log; the published table holds only the rows that
+    count now, so rows of superseded snapshots are gone from it. Run after the stream has caught up
+    (or on a schedule); each run replaces the table.
+    """
+    return overwrite_table(read_detail(spark, sink), table)
+
+
 def start_summary_stream(
     rows: DataFrame, catalogs: Catalogs, sink: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:

@@ -36,8 +36,10 @@ def test_discharge_streams_match_batch_tables(spark, small_dir, scratch):
         discharge_stream.start_summary_stream(
             _stream(spark, landing, raw.schema), catalogs, summary_sink, os.path.join(scratch, "ck-summary")
         ).awaitTermination()
-    assert rows_of_spark(discharge_stream.read_detail(spark, detail_sink)) == rows_of_spark(
-        silver.discharge_detail(spark, small_dir))
+    expected = rows_of_spark(silver.discharge_detail(spark, small_dir))
+    assert rows_of_spark(discharge_stream.read_detail(spark, detail_sink)) == expected
+    published = discharge_stream.publish_detail(spark, detail_sink, os.path.join(scratch, "published"))
+    assert rows_of_spark(published) == expected
     assert rows_of_spark(discharge_stream.read_summary(spark, summary_sink)) == rows_of_spark(
         silver.discharge_summary(spark, small_dir))
 
