@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from corazon.operators import spread_over_cores
-from corazon.session import work_dir
+from corazon.session import shared_dir, work_dir
 from corazon.sources import tables
 from corazon.sources.catalogs import Catalogs
 
@@ -17,6 +17,7 @@ class Inputs:
         self.spark = spark
         self.data_dir = data_dir
         self.job = job
+        shared_dir(spark)  # jobs that checkpoint need its folder
 
     def table(self, name: str) -> DataFrame:
         return tables.read_table(self.spark, self.data_dir, name)

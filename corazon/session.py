@@ -1,8 +1,8 @@
 """Where jobs keep the tables they write.
 
-Jobs write into a shared folder that every executor can reach. On a cluster that is the folder
-named by ``spark.checkpoint.dir``; jobs read it from the session and only create a private folder
-when the setting is missing, as in a local test session.
+Jobs write into a shared folder that every executor can reach: the one named by
+``spark.corazon.work.dir``, else the session's checkpoint folder. A private folder is made only for a
+local session, where driver and executors are one machine.
 """
 
 from __future__ import annotations
@@ -13,19 +13,22 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-WORK_DIR_CONF = "corazon.work.dir"
+WORK_DIR_CONF = "spark.corazon.work.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared folder: ``corazon.work.dir`` if set, else the checkpoint folder."""
-    configured = spark.conf.get(WORK_DIR_CONF, None)
-    if configured:
-        return configured.rstrip("/")
-    checkpoint = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not checkpoint:
-        checkpoint = tempfile.mkdtemp(prefix="corazon-checkpoints-")
-        spark.sparkContext.setCheckpointDir(checkpoint)
-    return checkpoint.rstrip("/")
+    """The session's shared folder; also makes sure that checkpoints have a folder to go to."""
+    context = spark.sparkContext
+    checkpoints = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get(WORK_DIR_CONF, None) or checkpoints
+    if not folder:
+        if not context.master.startswith("local[") and context.master != "local":
+            raise ValueError(f"set {WORK_DIR_CONF} or spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="corazon-work-")
+    folder = folder.rstrip("/")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoints or f"{folder}/checkpoints")
+    return folder
 
 
 def work_dir(spark: SparkSession, data_dir: str, job: str) -> str:
