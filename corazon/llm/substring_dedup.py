@@ -114,11 +114,12 @@ def repeated_windows(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     A window is ``min_words`` consecutive words; earlier means a smaller ``doc_id``.
     """
     runs = written(_runs(docs, min_words), "anchor-runs")
-    seeds = runs.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("anchor")
+    # Each aggregate is written before it is joined: only joins of two plain inputs can split a hot anchor.
+    seeds = written(runs.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("anchor"), "shared-anchors")
     shared = written(runs.join(seeds, "anchor", "left_semi"), "shared-anchor-runs")
     run = ["anchor", "run1", "run2"]
     kinds = written(shared.groupBy(*run).agg(F.min("doc_id").alias("earliest")), "distinct-runs")
-    differing = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"))
+    differing = written(kinds.groupBy("anchor").agg(F.count("*").alias("kinds")), "anchor-kinds")
     kinds = written(kinds.join(differing, "anchor"), "run-kinds")
     placed = written(shared.join(kinds, run).select("doc_id", "first", "last", "earliest", "kinds"), "placed-runs")
     whole = placed.where("doc_id > earliest").select("doc_id", "first", "last")
