@@ -13,6 +13,7 @@ rejection threshold is the score that all but ``REJECTED_SHARE`` of the correct
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,6 +33,8 @@ SAMPLE_ROWS = 8_000
 #: Languages learned at most, the most frequent first.
 MAX_LANGUAGES = 200
 REJECTED_SHARE = 0.002
+#: Subword shares are tiny; while training they are multiplied by this to give gradients of ordinary size.
+SCALE = np.float32(2 ** (BUCKET_BITS / 2))
 #: Bytes of a text whose subwords are hashed at once, to bound the memory of very long texts.
 BLOCK = 1 << 20
 
@@ -83,17 +86,17 @@ class LanguageModel:
         return self.languages[best], float(scores[best]), bool(scores[best] < self.threshold)
 
 
-def labelled_sample(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> list[tuple[str, np.ndarray]]:
-    """About ``per_language`` documents of each language, as language and subword shares.
+def labelled_sample(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> tuple[list[str], np.ndarray]:
+    """About ``per_language`` documents of each language: their languages, and a row of subword shares each.
 
     Rows are drawn by a hash of their id, at a rate that follows from the language's row count, so
     the same rows are drawn whatever the partitioning. Whole texts are hashed on the executors;
-    only the share vectors, of fixed size, come back.
+    only the share vectors, of fixed size and compressed, come back.
     """
     labelled = docs.where("lang IS NOT NULL")
     found = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
     if not found:
-        return []
+        return [], np.zeros((0, 1 << BUCKET_BITS), "<f2")
     per_language = min(per_language, SAMPLE_ROWS // len(found))
     rates = F.create_map(*[F.lit(x) for lang, count in found for x in (lang, min(1.0, per_language / count))])
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("language sample")), 11) / float(1 << 53)
@@ -102,22 +105,23 @@ def labelled_sample(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) ->
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             bodies = [letters(text) for text in batch["text"]]
-            yield pd.DataFrame({"lang": batch["lang"], "draw": batch["draw"], "shares": [subword_shares(b).astype("<f2").tobytes() if b else None for b in bodies]})
+            yield pd.DataFrame({"lang": batch["lang"], "draw": batch["draw"], "shares": [zlib.compress((subword_shares(b) * SCALE).astype("<f2").tobytes(), 1) if b else None for b in bodies]})
 
     rows = drawn.mapInPandas(hashed, "lang string, draw double, shares binary").where("shares IS NOT NULL")
     rows = rows.orderBy("draw", "lang", "shares").limit(2 * per_language * len(found)).collect()
-    return [(row["lang"], np.frombuffer(row["shares"], dtype="<f2").astype(np.float32)) for row in rows]
+    shares = np.empty((len(rows), 1 << BUCKET_BITS), "<f2")
+    for n, row in enumerate(rows):
+        shares[n] = np.frombuffer(zlib.decompress(row["shares"]), "<f2")
+    return [row["lang"] for row in rows], shares
 
 
-def fit(sample: list[tuple[str, np.ndarray]], epochs: int = 60, rate: float = 0.5, batch: int = 32) -> LanguageModel:
+def fit(labels: list[str], shares: np.ndarray, epochs: int = 60, rate: float = 0.5, batch: int = 32) -> LanguageModel:
     """Fit embeddings and linear layer by stochastic gradient descent with a fixed seed."""
-    languages = tuple(sorted({lang for lang, _ in sample}))
+    languages = tuple(sorted(set(labels)))
     buckets, count = 1 << BUCKET_BITS, len(languages)
     if not languages:
         return LanguageModel((), np.zeros((buckets, 0), np.float32), np.zeros(0, np.float32), 1.0, 0.0)
-    x = np.stack([shares for _, shares in sample])
-    x *= np.float32(np.sqrt(buckets))  # shares are tiny; this puts gradients in a workable range
-    y = np.array([languages.index(lang) for lang, _ in sample])
+    y = np.array([languages.index(lang) for lang in labels])
     held = np.arange(len(y)) % 5 == 4
     if len(set(y[~held])) < count or not held.any():
         held = np.zeros(len(y), dtype=bool)
@@ -130,26 +134,27 @@ def fit(sample: list[tuple[str, np.ndarray]], epochs: int = 60, rate: float = 0.
         step = rate * (1 - epoch / epochs)
         for at in range(0, len(rows), batch):
             picked = rows[at : at + batch]
-            hidden = x[picked] @ table
+            x = shares[picked].astype(np.float32)
+            hidden = x @ table
             error = _softmax(hidden @ linear + bias)
             error[np.arange(len(picked)), y[picked]] -= 1
             error /= len(picked)
             back = error @ linear.T
             linear -= step * (hidden.T @ error)
             bias -= step * error.sum(axis=0)
-            table -= step * (x[picked].T @ back)
+            table -= step * (x.T @ back)
     checked = held if held.any() else ~held
-    logits, truth = x[checked] @ table @ linear + bias, y[checked]
+    logits, truth = shares[checked] @ (table @ linear) + bias, y[checked]
     at_truth = np.arange(len(truth)), truth
     temperature = min(np.geomspace(0.05, 20, 60), key=lambda t: -np.log(_softmax(logits / t)[at_truth] + 1e-12).mean())
     right = _softmax(logits / temperature)[at_truth][logits.argmax(axis=1) == truth]
     threshold = float(np.quantile(right, REJECTED_SHARE)) if len(right) else 0.0
-    return LanguageModel(languages, (table @ linear * np.float32(np.sqrt(buckets))).astype(np.float32), bias, float(temperature), min(threshold, 0.5))
+    return LanguageModel(languages, (table @ linear * SCALE).astype(np.float32), bias, float(temperature), min(threshold, 0.5))
 
 
 def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Fit a model on the ``text`` and ``lang`` of labelled documents."""
-    return fit(labelled_sample(labelled, per_language))
+    return fit(*labelled_sample(labelled, per_language))
 
 
 def language_of(docs: DataFrame, model: LanguageModel, text: str = "text") -> Column:
