@@ -9,6 +9,7 @@ unioned by column name. Columns never bind by position across files with differe
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -23,9 +24,19 @@ PIPE = "|"
 COMMA = ","
 
 
+def _file_path() -> Column:
+    """Path of the scanned file as text; Spark gives it percent-encoded."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
+def _literal(path: str) -> str:
+    """A path whose characters all stand for themselves when Spark expands patterns in it."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def _relative(path: Column, root: str) -> Column:
     """Path of a scanned file relative to the landing root."""
-    marker = root.rstrip("/").split("/")[-1] + "/"
+    marker = re.sub(r"^\w+:(//[^/]*)?", "", root.rstrip("/")) + "/"
     return path.substr(F.instr(path, marker) + len(marker), F.length(path))
 
 
@@ -44,7 +55,7 @@ def file_descriptions(
     lines = (
         reader.text(root)
         .select(
-            F.col("_metadata.file_path").alias("path"),
+            _file_path().alias("path"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("pos"),
             "value",
@@ -84,12 +95,17 @@ def schema_drift(descriptions: DataFrame, expected: Sequence[str] = DISCHARGE_FI
 
 
 def read_discharge_files(
-    spark: SparkSession, root: str, fields: Sequence[str] = DISCHARGE_FIELDS, mark: str = DISCHARGE_FILE_MARK
+    spark: SparkSession,
+    root: str,
+    fields: Sequence[str] = DISCHARGE_FIELDS,
+    mark: str = DISCHARGE_FILE_MARK,
+    encoding: str = "UTF-8",
 ) -> DataFrame:
     """Every data line of every discharge file under ``root`` as strings, aligned by column name.
 
     Columns a file lacks are NULL and columns outside ``fields`` are dropped. Empty fields are NULL;
-    quoted fields may hold the delimiter. RUTA is the file's path relative to ``root``.
+    quoted fields may hold the delimiter. RUTA is the file's path relative to ``root``. ``encoding`` is
+    that of the values, such as ``ISO-8859-1``.
     """
     described = file_descriptions(spark, root, mark, only_marked=True).where("LEIDO").select(
         "__path", "SEPARADOR", "__header"
@@ -100,10 +116,10 @@ def read_discharge_files(
             groups[(row["SEPARADOR"], row["__header"])].append(row["__path"])
     frames = []
     for (sep, _header), paths in sorted(groups.items()):
-        raw = spark.read.csv(sorted(paths), sep=sep, header=True, inferSchema=False, quote='"', escape='"')
+        raw = spark.read.csv([_literal(p) for p in sorted(paths)], encoding=encoding, sep=sep, header=True, inferSchema=False, quote='"', escape='"')
         frame = uppercase_columns(raw)
         frame = ensure_columns(frame, fields).select(
-            _relative(F.col("_metadata.file_path"), root).alias("RUTA"), *[F.col(f"`{c}`") for c in fields]
+            _relative(_file_path(), root).alias("RUTA"), *[F.col(f"`{c}`") for c in fields]
         )
         frames.append(frame)
     if not frames:

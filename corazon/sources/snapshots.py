@@ -28,8 +28,9 @@ def land_snapshot(rows: DataFrame, path: str, replace_all: bool = False) -> None
 
 
 def read_bronze(spark: SparkSession, path: str, columns: Sequence[str] = LANDED_DISCHARGE_COLUMNS) -> DataFrame:
-    table = spark.read.option("basePath", path).parquet(path)
-    return table.withColumn(SNAPSHOT, F.col(SNAPSHOT).cast("date")).select(*columns)
+    # The schema is given because Spark would otherwise read a source named 0123 as a number.
+    schema = ", ".join(f"`{c}` {'date' if c == SNAPSHOT else 'string'}" for c in columns)
+    return spark.read.schema(schema).option("basePath", path).parquet(path).select(*columns)
 
 
 def newest_row_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -45,12 +46,13 @@ def newest_row_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str
 
 
 def merge_snapshot(current: DataFrame | None, snapshot: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The table after merging one snapshot: its keys are inserted or replaced, others kept."""
-    incoming = newest_row_per_key(snapshot, keys, order)
-    if current is None:
-        return incoming
-    kept = current.join(incoming.select(*keys), list(keys), "left_anti").select(*current.columns)
-    return kept.unionByName(incoming)
+    """The table after merging rows: new keys are inserted, others keep the greater row by ``order``.
+
+    Current and incoming rows are ranked together, so an old snapshot that arrives late or again
+    never replaces newer values.
+    """
+    rows = snapshot if current is None else current.unionByName(snapshot.select(*current.columns))
+    return newest_row_per_key(rows, keys, order)
 
 
 class VersionedTable:

@@ -114,3 +114,14 @@ def test_typed_csv_turns_junk_into_null(spark, scratch):
         handle.write("ent_resid,causa_def,edad,extra\n15,I219,4065,a\nNA,I10X,,b\n3000000000, J189 ,4x,c\n")
     rows = sorted((tuple(r) for r in read_deaths_csv(spark, path).collect()), key=str)
     assert rows == sorted([(15, "I219", 4065, "a"), (None, "I10X", None, "b"), (None, " J189 ", None, "c")], key=str)
+
+
+def test_file_names_and_encodings_of_landed_files(spark, scratch):
+    folder = os.path.join(scratch, "bronze", "copia de bronze")
+    os.makedirs(folder)
+    for name in ("egresos año 2018.csv", "egresos[1]+x.csv"):
+        with open(os.path.join(folder, name), "w", encoding="latin-1") as file:
+            file.write("id,sexo\n7,niña\n")
+    read = read_discharge_files(spark, os.path.join(scratch, "bronze"), encoding="ISO-8859-1")
+    expected = {(f"copia de bronze/{name}", "7", "niña") for name in ("egresos año 2018.csv", "egresos[1]+x.csv")}
+    assert {(r["RUTA"], r["ID"], r["SEXO"]) for r in read.collect()} == expected

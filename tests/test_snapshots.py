@@ -60,3 +60,13 @@ def test_partitioned_detail_equals_detail_and_prunes(spark, small_dir):
     plan = filtered._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(ANIO" in plan
     assert rows_of_spark(filtered) == rows_of_spark(detail.where(F.col("ANIO") == year))
+
+
+def test_an_old_snapshot_merged_again_keeps_newer_values(spark, scratch):
+    columns = "FUENTE string, ID string, FECHA_CORTE string, VALOR string"
+    january = spark.createDataFrame([("0123", "1", "2026-01-15", "viejo"), ("0123", "2", "2026-01-15", "solo enero")], columns)
+    february = spark.createDataFrame([("0123", "1", "2026-02-15", "nuevo")], columns)
+    table = snapshots.VersionedTable(spark, os.path.join(scratch, "merged"))
+    for rows in (january, february, january):
+        merged = snapshots.merge_snapshots_into(table, rows, ("FUENTE", "ID"), ("VALOR",))
+    assert {(r["ID"], r["VALOR"]) for r in merged.collect()} == {("1", "nuevo"), ("2", "solo enero")}
