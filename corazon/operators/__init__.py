@@ -3,7 +3,6 @@
 from corazon.operators.columns import (
     compute_once,
     ensure_columns,
-    spread_over_cores,
     union_by_name,
     uppercase_columns,
 )
@@ -19,7 +18,6 @@ __all__ = [
     "bounded_broadcast",
     "compute_once",
     "ensure_columns",
-    "spread_over_cores",
     "overwrite_table",
     "sum_bands",
     "union_by_name",

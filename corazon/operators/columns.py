@@ -30,22 +30,6 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input arrives in fewer partitions than there are cores.
-
-    A few large row groups or an unsplittable file would otherwise leave most cores idle during
-    CPU-heavy parsing. Large inputs already have more partitions than cores and pass unchanged;
-    streaming inputs are never touched. The round-robin exchange is deterministic, so a retried
-    task receives the same rows.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def compute_once(df: DataFrame, exprs: dict) -> DataFrame:
     """Set columns from costly expressions, evaluated once per row even when filters read them.
 

@@ -139,13 +139,18 @@ def heavy_hitter_causes(rows: DataFrame, share: float = 0.01) -> DataFrame:
     return counts.where(F.col("EGRESOS") >= F.lit(share * total))
 
 
+SAMPLE_COLUMNS = ("ID", "ENTIDAD", "ANIO", "EGRESO", "EDAD", "SEXO", "AFECPRIN")
+
+
 def stratified_discharge_sample(detail: DataFrame, fraction: float = 0.01, seed: int = 20260408) -> DataFrame:
     """Keep each detail row independently with probability ``fraction`` (Bernoulli sampling).
 
     Independent draws give every state a binomial share of its own rows, so the sample is
-    stratified without collecting any state's rows in one place. The seed fixes the draw of each row
-    by its position in its partition, so reruns over the same input on the same cluster size give
-    the same sample.
+    stratified without collecting any state's rows in one place. A draw is a hash of the seed, the
+    row's values and its number among equal rows. The same input therefore gives the same sample on
+    any cluster, however its rows are partitioned.
     """
-    sample = detail.sample(withReplacement=False, fraction=fraction, seed=seed)
-    return sample.select("ID", "ENTIDAD", "ANIO", "EGRESO", "EDAD", "SEXO", "AFECPRIN")
+    equal = detail.groupBy(*SAMPLE_COLUMNS).agg(F.count(F.lit(1)).alias("__copies"))
+    rows = equal.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "__copy", *SAMPLE_COLUMNS), 11) / float(1 << 53)
+    return rows.where(draw < fraction).select(*SAMPLE_COLUMNS)

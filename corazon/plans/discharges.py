@@ -108,10 +108,12 @@ def order_detail_for_write(detail: DataFrame) -> DataFrame:
     """Global order of the written detail: year, state name, month label, NULLs first.
 
     Extra trailing keys, ending with each row's position in its input split, let the range
-    partitioner split a large (year, state, month) group, even one made of identical copies.
+    partitioner split a large (year, state, month) group, even one made of identical copies. The sort
+    samples its input before it shuffles; an exchange of the kept rows just before it lets both passes
+    read that, instead of scanning, parsing and labelling the raw rows twice.
     """
     keys = [F.col(c).asc_nulls_first() for c in DETAIL_ORDER + DETAIL_ORDER_TIEBREAK]
-    return detail.orderBy(*keys, F.monotonically_increasing_id())
+    return detail.hint("rebalance").orderBy(*keys, F.monotonically_increasing_id())
 
 
 def discharge_summary(detail: DataFrame) -> DataFrame:

@@ -44,8 +44,8 @@ def _ipf(cells: np.ndarray, rows: np.ndarray, cols: np.ndarray) -> np.ndarray:
         row_gap = np.abs(fitted.sum(axis=1) - rows) / np.maximum(np.abs(rows), 1.0)
         col_gap = np.abs(fitted.sum(axis=0) - cols) / np.maximum(np.abs(cols), 1.0)
         if max(row_gap.max(initial=0.0), col_gap.max(initial=0.0)) <= RAKING_TOLERANCE:
-            break
-    return fitted
+            return fitted
+    raise ArithmeticError(f"raking did not reach its targets in {RAKING_MAX_ITERATIONS} passes; they may contradict each other")
 
 
 def _rake_year(frame: pd.DataFrame) -> pd.DataFrame:

@@ -4,6 +4,7 @@ least-squares trends, and a classifier that does at least as well as the majorit
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
 from corazon.functions import AGE_BAND_LABELS
 from corazon.jobs import models, reports, silver
@@ -101,3 +102,8 @@ def test_ipf_fixed_point():
     cells = np.array([[1.0, 2.0], [3.0, 4.0]])
     fitted = model_plans._ipf(cells, np.array([5.0, 5.0]), np.array([4.0, 6.0]))
     assert np.allclose(fitted.sum(axis=1), [5, 5]) and np.allclose(fitted.sum(axis=0), [4, 6])
+
+
+def test_raking_to_contradictory_targets_raises():
+    with pytest.raises(ArithmeticError):
+        model_plans._ipf(np.ones((2, 2)), np.array([10.0, 10.0]), np.array([5.0, 5.0]))

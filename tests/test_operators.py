@@ -10,7 +10,6 @@ from corazon.operators import (
     add_label,
     bounded_broadcast,
     compute_once,
-    spread_over_cores,
     sum_bands,
     union_by_name,
     unpivot_bands,
@@ -19,6 +18,8 @@ from corazon.operators import (
 )
 from corazon.operators.reshape import POPULATION_BAND_COLUMNS, POPULATION_BANDS
 from corazon.operators.series import with_previous_year
+from corazon.plans.discharge_reports import stratified_discharge_sample
+from tests.compare import rows_of_spark
 
 
 def _plan(df):
@@ -69,14 +70,6 @@ def test_compute_once_keeps_rows_and_order(spark):
     assert sorted(tuple(r) for r in out.collect()) == [(1, "A", 1), (2, None, None), (3, "C", 1)]
 
 
-def test_spread_over_cores_only_when_needed(spark):
-    few = spark.range(100).coalesce(1)
-    spread = spread_over_cores(few)
-    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    many = spark.range(100).repartition(spark.sparkContext.defaultParallelism * 2)
-    assert spread_over_cores(many) is many
-
-
 def test_previous_year_is_the_calendar_year_before(spark):
     counts = spark.createDataFrame([(1, 2015, 10), (1, 2016, 12), (1, 2018, 7)], "k int, y int, v int")
     got = {r["y"]: r["p"] for r in with_previous_year(counts, ("k", "y"), "v", "p").collect()}
@@ -91,3 +84,10 @@ def test_dynamic_partition_overwrite_keeps_other_partitions(spark, scratch):
     write_partitioned(rerun, path, ["s", "d"], replace_all=False)
     got = sorted(tuple(r) for r in spark.read.parquet(path).select("s", "d", "v").collect())
     assert got == [("a", 1, "z"), ("b", 1, "y")]
+
+
+def test_sample_does_not_depend_on_partitioning(spark):
+    rows = [(n % 500, 1, 2020, None, 60, "MUJERES", "I219", n) for n in range(20_000)]
+    detail = spark.createDataFrame(rows, "ID int, ENTIDAD int, ANIO int, EGRESO date, EDAD int, SEXO string, AFECPRIN string, EXTRA int")
+    one, other = (rows_of_spark(stratified_discharge_sample(detail.repartition(n))) for n in (2, 7))
+    assert one == other and 140 <= sum(one.values()) <= 260
