@@ -11,9 +11,9 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from corazon.jobs import files, models, reports, silver
+from corazon.jobs import files, models, reports, silver, stays
 
-JOB_MODULES = (silver, reports, files, models)
+JOB_MODULES = (silver, reports, files, models, stays)
 
 
 def find_job(name: str):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corazon.jobs._inputs import Inputs
 from corazon.operators import overwrite_table
@@ -102,7 +103,9 @@ def discharge_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled heart-disease discharges; writes ``egresos_dgis_per_people`` in year/state/month order."""
     inputs = Inputs(spark, data_dir, "discharge_detail")
     ordered = discharges.order_detail_for_write(discharge_detail_frame(inputs))
-    return overwrite_table(ordered, inputs.output(DISCHARGE_DETAIL_TABLE))
+    written = overwrite_table(ordered, inputs.output(DISCHARGE_DETAIL_TABLE))
+    # Reading several files back does not keep their order by itself.
+    return written.orderBy(*[F.col(c).asc_nulls_first() for c in discharges.DETAIL_ORDER])
 
 
 def discharge_detail_all_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ ICD10 = "cat_cie10"
 CODES = "cat_codigos"
 LANDED_LINES = "archivos_bronce"
 ARCHIVES = "paquetes_zip"
+PATIENT_STAYS = "estancias_paciente"
 
 # The thirteen fields of a discharge record, in the order of the yearly files.
 DISCHARGE_FIELDS = (
