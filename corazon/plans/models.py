@@ -29,6 +29,13 @@ from corazon.plans.population_reports import SEXES, STATE_RANGE, both_sexes_in_s
 RAKING_YEAR = 2020
 RAKING_TOLERANCE = 1e-9
 RAKING_MAX_ITERATIONS = 10_000
+FIT_MAX_ITERATIONS = 100
+
+
+def require_convergence(iterations: int, model: str) -> None:
+    """Raise if a fit stopped at its iteration limit, as its figures would be arbitrary."""
+    if iterations >= FIT_MAX_ITERATIONS:
+        raise ArithmeticError(f"the {model} did not converge in {FIT_MAX_ITERATIONS} iterations")
 
 
 # Raking ---------------------------------------------------------------------------------------
@@ -118,9 +125,10 @@ def mortality_poisson_model(age_rates: DataFrame) -> DataFrame:
     design = design.checkpoint()
     assembled = VectorAssembler(inputCols=[f"x{i}" for i in range(len(terms))], outputCol="features").transform(design)
     glm = GeneralizedLinearRegression(
-        family="poisson", link="log", offsetCol="exposure", fitIntercept=True, maxIter=100, tol=1e-10, regParam=0.0
+        family="poisson", link="log", offsetCol="exposure", fitIntercept=True, maxIter=FIT_MAX_ITERATIONS, tol=1e-10, regParam=0.0
     )
     model = glm.fit(assembled)
+    require_convergence(model.summary.numIterations, "Poisson model")
     errors = model.summary.coefficientStandardErrors  # coefficients first, intercept last
     out = [("INTERCEPTO", float(model.intercept), float(errors[-1]))]
     out += [(name, float(model.coefficients[i]), float(errors[i])) for i, (name, _) in enumerate(terms)]
@@ -151,7 +159,7 @@ def outcome_pipeline() -> Pipeline:
     numeric = VectorAssembler(inputCols=["EDAD", "DIAS", "SIN_DIAS"], outputCol="numeric")
     scaler = StandardScaler(inputCol="numeric", outputCol="numeric_s")
     features = VectorAssembler(inputCols=["numeric_s", *[f"{c}_v" for c in categorical]], outputCol="features")
-    model = LogisticRegression(maxIter=100, regParam=0.001, elasticNetParam=0.0)
+    model = LogisticRegression(maxIter=FIT_MAX_ITERATIONS, regParam=0.001, elasticNetParam=0.0)
     return Pipeline(stages=[*indexers, encoder, numeric, scaler, features, model])
 
 
@@ -166,6 +174,7 @@ def discharge_outcome_classifier(detail: DataFrame, test_share: int = 5) -> Data
     held_out = F.pmod(F.col("__h"), F.lit(test_share)) == 0
     train, test = data.where(~held_out), data.where(held_out)
     fitted = outcome_pipeline().fit(train)
+    require_convergence(fitted.stages[-1].summary.totalIterations, "outcome classifier")
     scored = fitted.transform(test)
     auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored)
     stats = scored.agg(
@@ -239,6 +248,7 @@ def state_profile_clusters(age_rates: DataFrame, k: int = 4, seed: int = 7) -> D
     if states < 2:
         # K-means needs two clusters at least; a single state (or none) forms one group.
         return profiles.select("CLAVE_ENT", F.lit(0).alias("CLUSTER"), *AGE_BAND_LABELS)
-    model = KMeans(k=min(k, states), seed=seed, maxIter=50).fit(scaled)
+    model = KMeans(k=min(k, states), seed=seed, maxIter=FIT_MAX_ITERATIONS).fit(scaled)
+    require_convergence(model.summary.numIter, "clustering of states")
     clustered = model.transform(scaled)
     return clustered.select("CLAVE_ENT", F.col("prediction").cast("int").alias("CLUSTER"), *AGE_BAND_LABELS)

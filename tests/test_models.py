@@ -107,3 +107,9 @@ def test_ipf_fixed_point():
 def test_raking_to_contradictory_targets_raises():
     with pytest.raises(ArithmeticError):
         model_plans._ipf(np.ones((2, 2)), np.array([10.0, 10.0]), np.array([5.0, 5.0]))
+
+
+def test_a_fit_stopped_at_its_limit_raises():
+    model_plans.require_convergence(12, "model")
+    with pytest.raises(ArithmeticError):
+        model_plans.require_convergence(model_plans.FIT_MAX_ITERATIONS, "model")
