@@ -68,7 +68,7 @@ def page_records(pages: DataFrame, smallest_revisit: int = 0) -> DataFrame:
         F.lit("\r\nWARC-Payload-Length: "), F.col("size").cast("string"),
         F.when(again, F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), F.col("original").cast("string"), F.lit(">"))).otherwise(""),
         F.lit("\r\nContent-Length: "), F.when(again, "0").otherwise(F.col("size").cast("string")), F.lit("\r\n\r\n"),
-    )
+    )
     return pages.select(F.concat(headers, F.when(again, "").otherwise(F.col("html"))).alias("record"))
 
 
