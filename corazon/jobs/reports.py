@@ -18,13 +18,14 @@ from corazon.plans import (
     discharge_reports,
     discharges,
     indicators,
+    life_tables,
     mortality,
     population,
     population_reports,
     quality,
 )
 from corazon.sources.catalogs import catalog_entries
-from corazon.sources.tables import CODES, ICD10, STATES
+from corazon.sources.tables import CODES, ICD10, POPULATION_BY_YEAR_OF_AGE, STATES
 
 
 def _inputs(spark: SparkSession, data_dir: str, job: str) -> Inputs:
@@ -236,6 +237,18 @@ def excess_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.excess_mortality(death_summary_frame(_inputs(spark, data_dir, "excess_mortality")))
 
 
+def life_expectancy_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Life expectancy at birth by year and sex, and the gain if nobody died of heart disease."""
+    inputs = _inputs(spark, data_dir, "life_expectancy_gain")
+    return life_tables.life_expectancy_gain(inputs.deaths, inputs.table(POPULATION_BY_YEAR_OF_AGE))
+
+
+def municipal_mortality_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heart-disease deaths per municipality against the number its age and sex structure predicts."""
+    inputs = _inputs(spark, data_dir, "municipal_mortality_ratio")
+    return life_tables.municipal_mortality_ratio(inputs.deaths, inputs.population)
+
+
 def heart_code_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of deaths and current discharges coded as heart disease, per year."""
     inputs = _inputs(spark, data_dir, "heart_code_share")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corazon.jobs._inputs import Inputs
 from corazon.operators import overwrite_table
-from corazon.plans import stays
+from corazon.plans import readmission_risk, stays
 from corazon.sources.tables import PATIENT_STAYS
 
 
@@ -22,6 +24,17 @@ def heart_readmission_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return stays.heart_readmission_rates(episodes)
 
 
+def readmission_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the episodes that ended before 2024, save the model and score the later ones with it."""
+    inputs = Inputs(spark, data_dir, "readmission_risk_scores")
+    episodes = readmission_risk.episodes_with_history(inputs.table(PATIENT_STAYS))
+    cases = stays.readmission_cases(overwrite_table(episodes, inputs.output("episodios_con_historia")))
+    later = F.col("FIN") >= F.lit(readmission_risk.SCORED_FROM).cast("date")
+    path = inputs.output("modelo_reingreso")
+    readmission_risk.fit_readmission_model(cases.where(~later)).write().overwrite().save(path)
+    return readmission_risk.readmission_risks(PipelineModel.load(path), cases.where(later))
+
+
 def discharge_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stays soon after an earlier stay with the same record id, as a signal for repeated records."""
     return stays.discharge_readmissions(Inputs(spark, data_dir, "discharge_readmissions").discharges)

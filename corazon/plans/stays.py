@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corazon.functions import starts_with_code
@@ -13,12 +13,12 @@ READMISSION_DAYS = 30
 DEATH_REASON = 5
 
 
-def care_episodes(stays: DataFrame) -> DataFrame:
+def care_episodes(stays: DataFrame, **facts: Column) -> DataFrame:
     """Each patient's stays joined into episodes, so that a transfer is not a new admission.
 
     A stay continues the episode if it begins at most a day after the latest discharge so far.
     Repeated rows count once; stays without a discharge date, or discharged before admission, are
-    left out.
+    left out. ``facts`` adds columns, each an aggregate over the episode's stays.
     """
     kept = stays.distinct().where("ALTA >= INGRESO")
     order = Window.partitionBy("PACIENTE").orderBy("INGRESO", "ALTA")
@@ -37,14 +37,15 @@ def care_episodes(stays: DataFrame) -> DataFrame:
             last["ENTIDAD"].alias("ENTIDAD"),
             F.coalesce(F.bool_or(starts_with_code("AFECPRIN", HEART_PREFIX)), F.lit(False)).alias("CORAZON"),
             F.coalesce(F.bool_or(F.col("MOTEGRE") == DEATH_REASON), F.lit(False)).alias("DEFUNCION"),
+            *[value.alias(name) for name, value in facts.items()],
         )
         .withColumn("DIAS", F.datediff("FIN", "INICIO"))
-        .select("PACIENTE", "INICIO", "FIN", "DIAS", "ESTANCIAS", "HOSPITALES", "ENTIDAD", "CORAZON", "DEFUNCION")
+        .select("PACIENTE", "INICIO", "FIN", "DIAS", "ESTANCIAS", "HOSPITALES", "ENTIDAD", "CORAZON", "DEFUNCION", *facts)
     )
 
 
-def heart_readmission_rates(episodes: DataFrame) -> DataFrame:
-    """Per state and year, the share of heart-disease episodes followed by another within 30 days.
+def readmission_cases(episodes: DataFrame) -> DataFrame:
+    """Heart-disease episodes with ``REINGRESO``: whether another one of the patient began within 30 days.
 
     Deaths can't return and are left out. So are episodes that end less than 30 days before the
     newest admission, as their time is not over yet.
@@ -52,11 +53,15 @@ def heart_readmission_rates(episodes: DataFrame) -> DataFrame:
     newest = episodes.agg(F.max("INICIO")).first()[0]
     following = F.lead("INICIO").over(Window.partitionBy("PACIENTE").orderBy("INICIO"))
     back = F.coalesce(F.datediff(following, "FIN") <= READMISSION_DAYS, F.lit(False))
-    counted = episodes.withColumn("__back", back).where(
+    return episodes.withColumn("REINGRESO", back).where(
         F.col("CORAZON") & ~F.col("DEFUNCION") & (F.datediff(F.lit(newest).cast("date"), "FIN") >= READMISSION_DAYS)
     )
-    rates = counted.groupBy("ENTIDAD", F.year("FIN").alias("ANIO")).agg(
-        F.count(F.lit(1)).alias("EPISODIOS"), F.count_if("__back").alias("REINGRESOS")
+
+
+def heart_readmission_rates(episodes: DataFrame) -> DataFrame:
+    """Per state and year, the share of heart-disease episodes followed by another within 30 days."""
+    rates = readmission_cases(episodes).groupBy("ENTIDAD", F.year("FIN").alias("ANIO")).agg(
+        F.count(F.lit(1)).alias("EPISODIOS"), F.count_if("REINGRESO").alias("REINGRESOS")
     )
     return rates.withColumn("PROPORCION", F.col("REINGRESOS") / F.col("EPISODIOS"))
 

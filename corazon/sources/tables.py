@@ -13,6 +13,7 @@ CODES = "cat_codigos"
 LANDED_LINES = "archivos_bronce"
 ARCHIVES = "paquetes_zip"
 PATIENT_STAYS = "estancias_paciente"
+POPULATION_BY_YEAR_OF_AGE = "poblacion_edad"
 
 # The thirteen fields of a discharge record, in the order of the yearly files.
 DISCHARGE_FIELDS = (
