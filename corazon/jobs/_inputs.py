@@ -1,12 +1,16 @@
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from corazon.plans.discharges import latest_snapshot
 from corazon.session import shared_dir, work_dir
 from corazon.sources import tables
-from corazon.sources.catalogs import Catalogs
+from corazon.sources.catalogs import CatalogFile, Catalogs
+from corazon.sources.delimited import read_deaths_csv, read_population_csv
+from corazon.sources.landed_files import read_discharge_files
 
 
 class Inputs:
@@ -25,6 +29,11 @@ class Inputs:
     def discharges(self) -> DataFrame:
         return self.table(tables.DISCHARGES)
 
+    @property
+    def current_discharges(self) -> DataFrame:
+        """Landed discharge rows of the newest snapshot of each source."""
+        return latest_snapshot(self.discharges)
+
     @property
     def deaths(self) -> DataFrame:
         return self.table(tables.DEATHS)
@@ -39,3 +48,38 @@ class Inputs:
 
     def output(self, table: str) -> str:
         return f"{work_dir(self.spark, self.data_dir, self.job)}/{table}"
+
+
+@dataclass(frozen=True)
+class FileInputs:
+    """The same inputs as delimited text files with a header line, and the folder for the results.
+
+    Discharge files lie anywhere under their folder and are named ``<source>_<yyyyMMdd>.<extension>``.
+    """
+
+    spark: SparkSession
+    discharge_dir: str
+    deaths_file: str
+    population_file: str
+    catalog_files: list[CatalogFile]
+    output_dir: str
+    encoding: str = "UTF-8"
+
+    @property
+    def current_discharges(self) -> DataFrame:
+        return read_discharge_files(self.spark, self.discharge_dir, encoding=self.encoding, newest_only=True)
+
+    @property
+    def deaths(self) -> DataFrame:
+        return read_deaths_csv(self.spark, self.deaths_file, encoding=self.encoding)
+
+    @property
+    def population(self) -> DataFrame:
+        return read_population_csv(self.spark, self.population_file, encoding=self.encoding)
+
+    @cached_property
+    def catalogs(self) -> Catalogs:
+        return Catalogs.from_files(self.spark, self.catalog_files)
+
+    def output(self, table: str) -> str:
+        return f"{self.output_dir.rstrip('/')}/{table}"

@@ -1,12 +1,15 @@
-"""The six silver tables, one job per table, and the job that builds all of them at once."""
+"""The six silver tables, one job per table, and the jobs that build all of them at once.
+
+All jobs over one data folder publish to the same silver folder, where each table exists once.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corazon.jobs._inputs import Inputs
-from corazon.operators import overwrite_table
+from corazon.jobs._inputs import FileInputs, Inputs
+from corazon.operators import overwrite_table, union_by_name
 from corazon.plans import discharges, indicators, mortality, population
 
 # Published table names.
@@ -17,10 +20,24 @@ POPULATION_BY_AGE_TABLE = "poblacion_conapo"
 DISCHARGE_DETAIL_TABLE = "egresos_dgis_per_people"
 DISCHARGE_SUMMARY_TABLE = "egresos_dgis"
 
+# Folder of the published tables, shared by all jobs of this module.
+SILVER = "silver"
+
+# Where each table keeps state code, state name, year, sex, age band and total; None if it has none.
+STRATA = ("ENTIDAD", "NOMBRE", "ANIO", "SEXO", "RANGO_EDAD")
+STRATUM_COLUMNS = {
+    DEATH_DETAIL_TABLE: ("ENT_RESID", "NOMBRE_ENTIDADES_RESIDENCIA", "ANIO_OCUR", "SEXO", None, None),
+    DEATH_SUMMARY_TABLE: ("ENT_RESID", "NOMBRE_ENTIDADES_RESIDENCIA", "ANIO_OCUR", "SEXO", "RANGO_EDAD", "TOTAL_MUERTES"),
+    POPULATION_TOTAL_TABLE: ("CLAVE_ENT", "NOMBRE_ENTIDADES", "ANO", "SEXO", None, "POB_TOTAL"),
+    POPULATION_BY_AGE_TABLE: ("CLAVE_ENT", "NOMBRE_ENTIDADES", "ANO", "SEXO", "RANGO_EDAD", "POBLACION_TOTAL"),
+    DISCHARGE_DETAIL_TABLE: ("ENTIDAD", "NOMBRE_ENTIDAD", "ANIO", "SEXO", "RANGO_EDAD", None),
+    DISCHARGE_SUMMARY_TABLE: ("ID_ESTADO", "ESTADO", "ANIO_ANALISIS", "SEXO", "RANGO_EDAD", "TOTAL_EGRESOS"),
+}
+
 
 def current_discharges(inputs: Inputs) -> DataFrame:
     """Landed discharge rows of the newest snapshot of each source."""
-    return discharges.latest_snapshot(inputs.discharges)
+    return inputs.current_discharges
 
 
 def death_detail_frame(inputs: Inputs, age_rule: str = "corrected") -> DataFrame:
@@ -66,7 +83,7 @@ def write_discharge_tables(inputs: Inputs) -> dict[str, DataFrame]:
 
 def mortality_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled heart-disease deaths; writes ``mortalidad_inegi_per_people``."""
-    inputs = Inputs(spark, data_dir, "mortality_detail")
+    inputs = Inputs(spark, data_dir, SILVER)
     return overwrite_table(death_detail_frame(inputs), inputs.output(DEATH_DETAIL_TABLE))
 
 
@@ -77,19 +94,20 @@ def mortality_detail_reference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mortality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heart-disease deaths 2015-2024 by state, year, sex and band; writes ``mortalidad_inegi``."""
-    return write_death_tables(Inputs(spark, data_dir, "mortality_summary"))[DEATH_SUMMARY_TABLE]
+    inputs = Inputs(spark, data_dir, SILVER)
+    return overwrite_table(death_summary_frame(inputs), inputs.output(DEATH_SUMMARY_TABLE))
 
 
 def population_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population per state, year and sex; writes ``poblacion_conapo_total_population`` in key order."""
-    inputs = Inputs(spark, data_dir, "population_total")
+    inputs = Inputs(spark, data_dir, SILVER)
     totals = population.population_total(inputs.population, inputs.catalogs)
     return overwrite_table(population.order_totals_for_write(totals), inputs.output(POPULATION_TOTAL_TABLE))
 
 
 def population_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population per state, year, sex and band; writes ``poblacion_conapo``."""
-    inputs = Inputs(spark, data_dir, "population_by_age")
+    inputs = Inputs(spark, data_dir, SILVER)
     frame = population.population_by_age(inputs.population, inputs.catalogs)
     return overwrite_table(frame, inputs.output(POPULATION_BY_AGE_TABLE))
 
@@ -101,7 +119,7 @@ def discharge_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discharge_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled heart-disease discharges; writes ``egresos_dgis_per_people`` in year/state/month order."""
-    inputs = Inputs(spark, data_dir, "discharge_detail")
+    inputs = Inputs(spark, data_dir, SILVER)
     ordered = discharges.order_detail_for_write(discharge_detail_frame(inputs))
     written = overwrite_table(ordered, inputs.output(DISCHARGE_DETAIL_TABLE))
     # Reading several files back does not keep their order by itself.
@@ -115,20 +133,36 @@ def discharge_detail_all_snapshots(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def discharge_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Heart-disease discharges by state, year, sex and band; writes ``egresos_dgis`` from the written detail."""
-    return write_discharge_tables(Inputs(spark, data_dir, "discharge_summary"))[DISCHARGE_SUMMARY_TABLE]
+    """Heart-disease discharges by state, year, sex and band; writes ``egresos_dgis``."""
+    inputs = Inputs(spark, data_dir, SILVER)
+    return overwrite_table(discharges.discharge_summary(discharge_detail_frame(inputs)), inputs.output(DISCHARGE_SUMMARY_TABLE))
+
+
+def write_silver_tables(inputs: Inputs | FileInputs) -> dict[str, DataFrame]:
+    """Write all six tables, each replacing its earlier version. Any failing step raises."""
+    return {**write_death_tables(inputs), **write_population_tables(inputs), **write_discharge_tables(inputs)}
 
 
 def silver_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build all six silver tables and report each table's row count.
-
-    Any failing step raises, so nothing is reported as written after an error; every write
-    replaces the earlier table, so a rerun gives the same six tables.
-    """
-    inputs = Inputs(spark, data_dir, "silver_layer_build")
-    written: dict[str, DataFrame] = {}
-    written.update(write_death_tables(inputs))
-    written.update(write_population_tables(inputs))
-    written.update(write_discharge_tables(inputs))
+    """Build all six silver tables and report each table's row count."""
+    written = write_silver_tables(Inputs(spark, data_dir, SILVER))
     counts = [(name, df.count()) for name, df in written.items()]
     return spark.createDataFrame(counts, "TABLA string, FILAS bigint")
+
+
+def silver_totals(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows and total of each silver table by state, year, sex and age band, to compare two builds."""
+
+    def totals(name: str, table: DataFrame) -> DataFrame:
+        *strata, total = STRATUM_COLUMNS[name]
+        keys = [F.col(c).alias(k) if c else F.lit(None).cast("string").alias(k) for k, c in zip(STRATA, strata, strict=True)]
+        value = F.col(total) if total else F.lit(None)
+        rows = table.select(F.lit(name).alias("TABLA"), *keys, value.cast("bigint").alias("__total"))
+        return rows.groupBy("TABLA", *STRATA).agg(F.count(F.lit(1)).alias("FILAS"), F.sum("__total").alias("TOTAL"))
+
+    return union_by_name(totals(name, table) for name, table in tables.items())
+
+
+def silver_from_files(files: FileInputs) -> DataFrame:
+    """Build all six silver tables from landed text files and total what they hold."""
+    return silver_totals(write_silver_tables(files))

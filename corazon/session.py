@@ -39,12 +39,3 @@ def work_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
     name = os.path.basename(os.path.normpath(data_dir)) or "data"
     return f"{shared_dir(spark)}/corazon/{name}-{tag}/{job}"
-
-
-def local_path(path: str) -> str:
-    """Plain file-system path of a ``file:`` URI, for code that opens files itself."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path

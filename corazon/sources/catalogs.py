@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corazon.operators.lookups import CatalogLookup
+from corazon.operators import CatalogLookup, union_by_name
+from corazon.sources.delimited import reject_workbooks
 from corazon.sources.tables import CODES, ICD10, STATES, read_table
 
 STATES_NAME = "ENTIDADES"
@@ -68,6 +69,15 @@ class Catalogs:
             read_table(spark, data_dir, STATES), read_table(spark, data_dir, ICD10), read_table(spark, data_dir, CODES)
         )
 
+    @classmethod
+    def from_files(cls, spark: SparkSession, specs: list[CatalogFile]) -> Catalogs:
+        """The lookups from catalog files; keys other than diagnosis codes are integers."""
+        files = load_catalog_files(spark, specs)
+        key = F.col("CLAVE").try_cast("int")
+        states = files.pop(STATES_NAME).select(key.alias("EDO"), "DESCRIP")
+        icd10 = files.pop(ICD10_NAME).select("CLAVE", F.col("DESCRIP").alias("NOMBRE"))
+        return cls.from_tables(states, icd10, union_by_name(files.values()).withColumn("CLAVE", key))
+
 
 @dataclass(frozen=True)
 class CatalogFile:
@@ -86,6 +96,7 @@ def read_catalog_file(spark: SparkSession, spec: CatalogFile) -> DataFrame:
 
     Keys are read as text, so no inference pass is made and codes keep their written form.
     """
+    reject_workbooks([spec.path])
     raw = spark.read.csv(spec.path, sep=spec.sep, encoding=spec.encoding, header=True, inferSchema=False)
     return raw.select(F.lit(spec.name).alias("CATALOGO"), F.col(spec.key).alias("CLAVE"), F.col(spec.label).alias("DESCRIP"))
 

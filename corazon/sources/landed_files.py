@@ -2,7 +2,7 @@
 
 Each yearly file has its own delimiter ('|' or ','), header case and column order. One text scan
 describes every file at once (first line, delimiter, line count); only that one-row-per-file
-description reaches the driver. Files are then grouped by their exact header line and each group
+description reaches the driver. Files are chosen by name first, so others are never opened. Files are then grouped by their exact header line and each group
 is read with Spark's CSV reader, whose columns bind by position to that header, and the groups are
 unioned by column name. Columns never bind by position across files with different headers.
 """
@@ -13,11 +13,12 @@ import re
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corazon.operators import ensure_columns, union_by_name, uppercase_columns
-from corazon.sources.tables import DISCHARGE_FIELDS
+from corazon.sources.delimited import empty_to_null, reject_workbooks
+from corazon.sources.tables import DISCHARGE_FIELDS, SNAPSHOT, SOURCE
 
 DISCHARGE_FILE_MARK = "egreso"
 PIPE = "|"
@@ -40,20 +41,44 @@ def _relative(path: Column, root: str) -> Column:
     return path.substr(F.instr(path, marker) + len(marker), F.length(path))
 
 
+def discharge_file_paths(spark: SparkSession, root: str, mark: str = DISCHARGE_FILE_MARK, newest_only: bool = False) -> list[str]:
+    """Files under ``root`` whose name contains ``mark``, listed without reading them.
+
+    With ``newest_only`` just the latest snapshot of each source, as told by the file names.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", f"*{mark}*")
+    files = reader.load(root).select("path", *source_and_snapshot(F.col("path")))
+    if newest_only:
+        newest = F.max(SNAPSHOT).over(Window.partitionBy(SOURCE))
+        files = files.withColumn("__newest", newest).where(F.col(SNAPSHOT).eqNullSafe(F.col("__newest")))
+    paths = sorted(r["path"] for r in files.select("path").collect())  # one short text per file
+    reject_workbooks(paths)
+    return paths
+
+
+def source_and_snapshot(path: Column) -> tuple[Column, Column]:
+    """Source and snapshot date of a file named ``<source>_<yyyyMMdd>.<extension>``.
+
+    Without a date in its name, a file is its own source and its snapshot is NULL.
+    """
+    stem = F.regexp_replace(F.substring_index(path, "/", -1), r"\.[^.]*$", "")
+    date = F.try_to_date(F.nullif(F.regexp_extract(stem, r"_(\d{8})$", 1), F.lit("")), "yyyyMMdd")
+    source = F.when(date.isNull(), stem).otherwise(F.regexp_replace(stem, r"_\d{8}$", ""))
+    return source.alias(SOURCE), date.alias(SNAPSHOT)
+
+
 def file_descriptions(
-    spark: SparkSession, root: str, mark: str = DISCHARGE_FILE_MARK, only_marked: bool = False
+    spark: SparkSession, root: str, mark: str = DISCHARGE_FILE_MARK, paths: Sequence[str] | None = None
 ) -> DataFrame:
     """One row per landed file under ``root``: RUTA (relative), SEPARADOR, COLUMNAS, LINEAS, LEIDO.
 
     The first line of a file is the earliest line of its first split; the line count covers every
-    split. LEIDO is true when the file name contains ``mark`` (case-sensitive). With
-    ``only_marked`` other files are skipped when the folder is listed and never read.
+    split. LEIDO is true when the file name contains ``mark`` (case-sensitive). With ``paths`` only
+    those files are read.
     """
-    reader = spark.read.option("recursiveFileLookup", "true")
-    if only_marked:
-        reader = reader.option("pathGlobFilter", f"*{mark}*")
+    wanted = root if paths is None else [_literal(p) for p in paths]
     lines = (
-        reader.text(root)
+        spark.read.option("recursiveFileLookup", "true").text(wanted)
         .select(
             _file_path().alias("path"),
             F.col("_metadata.file_block_start").alias("block"),
@@ -100,18 +125,19 @@ def read_discharge_files(
     fields: Sequence[str] = DISCHARGE_FIELDS,
     mark: str = DISCHARGE_FILE_MARK,
     encoding: str = "UTF-8",
+    newest_only: bool = False,
 ) -> DataFrame:
     """Every data line of every discharge file under ``root`` as strings, aligned by column name.
 
     Columns a file lacks are NULL and columns outside ``fields`` are dropped. Empty fields are NULL;
     quoted fields may hold the delimiter. RUTA is the file's path relative to ``root``. ``encoding`` is
-    that of the values, such as ``ISO-8859-1``.
+    that of the values, such as ``ISO-8859-1``. ``newest_only`` leaves out files that a later snapshot
+    of the same source replaces.
     """
-    described = file_descriptions(spark, root, mark, only_marked=True).where("LEIDO").select(
-        "__path", "SEPARADOR", "__header"
-    )
+    files = discharge_file_paths(spark, root, mark, newest_only)
+    described = file_descriptions(spark, root, mark, files).select("__path", "SEPARADOR", "__header").collect() if files else []
     groups: dict[tuple[str, str], list[str]] = defaultdict(list)
-    for row in described.collect():  # one small row per file
+    for row in described:  # one small row per file
         if row["__header"] is not None:
             groups[(row["SEPARADOR"], row["__header"])].append(row["__path"])
     frames = []
@@ -119,7 +145,7 @@ def read_discharge_files(
         raw = spark.read.csv([_literal(p) for p in sorted(paths)], encoding=encoding, sep=sep, header=True, inferSchema=False, quote='"', escape='"')
         frame = uppercase_columns(raw)
         frame = ensure_columns(frame, fields).select(
-            _relative(_file_path(), root).alias("RUTA"), *[F.col(f"`{c}`") for c in fields]
+            _relative(_file_path(), root).alias("RUTA"), *[empty_to_null(c) for c in fields]
         )
         frames.append(frame)
     if not frames:

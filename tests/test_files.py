@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from corazon.sources.landed_files import describe_files, read_discharge_files, schema_drift
 
 # Made-up discharge files for the test: layouts differ in delimiter, header case, column order,
@@ -125,3 +127,24 @@ def test_file_names_and_encodings_of_landed_files(spark, scratch):
     read = read_discharge_files(spark, os.path.join(scratch, "bronze"), encoding="ISO-8859-1")
     expected = {(f"copia de bronze/{name}", "7", "niña") for name in ("egresos año 2018.csv", "egresos[1]+x.csv")}
     assert {(r["RUTA"], r["ID"], r["SEXO"]) for r in read.collect()} == expected
+
+
+def test_only_the_newest_snapshot_of_a_source_is_read(spark, scratch):
+    names = ("egresos_2023_20260115.csv", "egresos_2023_20260408.csv", "egresos_2022_20250101.csv", "egresos_sueltos.csv")
+    for name in names:
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as file:
+            file.write('id,sexo\n7,""\n')
+    rows = read_discharge_files(spark, scratch, newest_only=True).collect()
+    assert {r["RUTA"] for r in rows} == set(names[1:])
+    assert all(r["SEXO"] is None for r in rows)
+
+
+def test_workbooks_are_refused(spark, scratch):
+    from corazon.sources.delimited import read_deaths_csv
+
+    with open(os.path.join(scratch, "egresos_2022_20250101.XLSX"), "wb") as file:
+        file.write(b"PK made up for this test")
+    with pytest.raises(ValueError, match="egresos_2022_20250101.XLSX"):
+        read_discharge_files(spark, scratch)
+    with pytest.raises(ValueError, match="workbooks"):
+        read_deaths_csv(spark, os.path.join(scratch, "deaths.xls"))
