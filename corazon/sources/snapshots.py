@@ -9,13 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from corazon.operators import write_partitioned
+from corazon.operators import bounded_broadcast, write_partitioned
 from corazon.sources.tables import LANDED_DISCHARGE_COLUMNS, SNAPSHOT, SOURCE
 
 VERSION = "version"
+COPY = "copy"
 
 
 def land_snapshot(rows: DataFrame, path: str, replace_all: bool = False) -> None:
@@ -45,54 +48,61 @@ def newest_row_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str
     return best.select(*keys, *[F.col(f"__best.__p_{c}").alias(c) for c in payload]).select(*rows.columns)
 
 
-def merge_snapshot(current: DataFrame | None, snapshot: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def merge_snapshot(current: DataFrame, snapshot: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The table after merging rows: new keys are inserted, others keep the greater row by ``order``.
 
     Current and incoming rows are ranked together, so an old snapshot that arrives late or again
     never replaces newer values.
     """
-    rows = snapshot if current is None else current.unionByName(snapshot.select(*current.columns))
-    return newest_row_per_key(rows, keys, order)
+    return newest_row_per_key(current.unionByName(snapshot), keys, order)
 
 
-class VersionedTable:
-    """A Parquet table rewritten as numbered versions; readers see the newest complete version.
+class MergedTable:
+    """A Parquet table kept per source in two alternating copies; readers see each source's newer one.
 
-    A merge writes a new version beside the old ones, so it never overwrites files it is reading.
+    A merge writes only the sources that arrived, each over its older copy. So it never overwrites files
+    it is reading, and storage doesn't grow with the number of merges.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def latest_version(self) -> int | None:
+    def _copies(self, schema: StructType) -> DataFrame:
+        # The schema is given because Spark would otherwise read a source named 0123 as a number.
+        stored = StructType([*schema.fields, StructField(VERSION, LongType()), StructField(COPY, LongType())])
         try:
-            table = self.spark.read.parquet(self.path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
-        return table.agg(F.max(VERSION)).first()[0]
-
-    def read(self) -> DataFrame | None:
-        version = self.latest_version()
-        if version is None:
-            return None
-        return self.spark.read.parquet(f"{self.path}/{VERSION}={version}")
-
-    def write(self, df: DataFrame) -> DataFrame:
-        version = (self.latest_version() or 0) + 1
-        target = f"{self.path}/{VERSION}={version}"
-        df.write.mode("overwrite").parquet(target)
-        return self.spark.read.parquet(target)
-
-
-def merge_snapshots_into(table: VersionedTable, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+            return self.spark.read.schema(stored).parquet(self.path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], stored)
+
+    def _versions(self, schema: StructType) -> DataFrame:
+        """The current version of each source, counted and then broadcast when within the bound."""
+        versions = self._copies(schema).groupBy(SOURCE).agg(F.max(VERSION).alias(VERSION))
+        return bounded_broadcast(versions, versions.count())
+
+    def read(self, schema: StructType) -> DataFrame:
+        rows = self._copies(schema).join(self._versions(schema), [SOURCE, VERSION], "left_semi")
+        return rows.select(*schema.names)
+
+    def replace_sources(self, rows: DataFrame) -> DataFrame:
+        """Replace every source found in ``rows`` and return the whole table."""
+        next_version = F.coalesce(F.col(VERSION), F.lit(0)) + 1
+        numbered = rows.join(self._versions(rows.schema), SOURCE, "left").withColumn(VERSION, next_version)
+        write_partitioned(numbered.withColumn(COPY, F.col(VERSION) % 2), self.path, [SOURCE, COPY], replace_all=False)
+        return self.read(rows.schema)
+
+
+def merge_snapshots_into(table: MergedTable, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Merge every snapshot in ``rows`` into ``table`` as if merged one date after another.
 
     Merging dates in ascending order leaves, for each key, its row from the newest snapshot that
-    holds it; ranking rows by snapshot date first gives that result in a single merge, so the table
-    is rewritten once however many snapshots arrive. Merging a snapshot again changes nothing.
+    holds it; ranking rows by snapshot date first gives that result in a single merge, however many
+    snapshots arrive. Merging a snapshot again changes nothing.
     """
-    current = table.read()
-    return table.write(merge_snapshot(current, rows, keys, (SNAPSHOT, *order)))
+    arrived = rows.select(SOURCE).distinct()
+    arrived = bounded_broadcast(arrived, arrived.count())
+    current = table.read(rows.schema).join(arrived, SOURCE, "left_semi")
+    return table.replace_sources(merge_snapshot(current, rows, keys, (SNAPSHOT, *order)))

@@ -10,7 +10,8 @@ row and record which snapshots they have seen; readers keep only each source's n
   ``publish_detail`` rewrites the rows that count now as a table of their own.
 * Summary: one streaming aggregation counts detail rows per snapshot and stratum, plus one marker
   group per snapshot seen; the state lives in the checkpoint, and every batch publishes the whole
-  (small) table of counts, so each group appears once with its current count.
+  (small) table of counts, so each group appears once with its current count. Batches take turns
+  between two copies: readers always find a complete one, and older counts are replaced.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from corazon.sources.tables import SNAPSHOT, SOURCE
 ROWS = "rows"
 SEEN = "snapshots"
 EPOCH = "epoch"
+COPY = "copy"
 BATCH = "batch"
 KIND = "__kind"
 DETAIL_KIND = "D"
@@ -95,7 +97,7 @@ def start_summary_stream(
     counts = detail.unionByName(markers).groupBy(KIND, SOURCE, SNAPSHOT, *keys).agg(F.count(F.lit(1)).alias("n"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/{EPOCH}={batch_id}")
+        batch.withColumn(EPOCH, F.lit(batch_id)).write.mode("overwrite").parquet(f"{sink}/{COPY}={batch_id % 2}")
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
     return _start(writer, available_now)

@@ -41,7 +41,7 @@ def test_snapshot_upsert_matches_brute_force_and_is_idempotent(spark, odd_dir, s
     rows = spark.read.parquet(os.path.join(odd_dir, "egresos.parquet"))
     pdf = rows.toPandas().astype(object).where(lambda d: d.notna(), None)
     expected = _expected_upsert(pdf)
-    table = snapshots.VersionedTable(spark, os.path.join(scratch, "current"))
+    table = snapshots.MergedTable(spark, os.path.join(scratch, "current"))
     keys, order = files.UPSERT_KEYS, files.UPSERT_ORDER
     merged = snapshots.merge_snapshots_into(table, rows, keys, order).select(*LANDED_DISCHARGE_COLUMNS)
     got = {tuple(str(v) if i == 2 else v for i, v in enumerate(r)) for r in merged.collect()}
@@ -66,7 +66,25 @@ def test_an_old_snapshot_merged_again_keeps_newer_values(spark, scratch):
     columns = "FUENTE string, ID string, FECHA_CORTE string, VALOR string"
     january = spark.createDataFrame([("0123", "1", "2026-01-15", "viejo"), ("0123", "2", "2026-01-15", "solo enero")], columns)
     february = spark.createDataFrame([("0123", "1", "2026-02-15", "nuevo")], columns)
-    table = snapshots.VersionedTable(spark, os.path.join(scratch, "merged"))
+    table = snapshots.MergedTable(spark, os.path.join(scratch, "merged"))
     for rows in (january, february, january):
         merged = snapshots.merge_snapshots_into(table, rows, ("FUENTE", "ID"), ("VALOR",))
     assert {(r["ID"], r["VALOR"]) for r in merged.collect()} == {("1", "nuevo"), ("2", "solo enero")}
+
+
+def test_a_merge_rewrites_only_the_sources_that_arrived(spark, scratch):
+    columns = "FUENTE string, ID string, FECHA_CORTE string, VALOR string"
+    path = os.path.join(scratch, "merged")
+    table = snapshots.MergedTable(spark, path)
+
+    def merge(source, day):
+        rows = spark.createDataFrame([(source, "1", f"2026-01-{day:02}", f"v{day}")], columns)
+        merged = snapshots.merge_snapshots_into(table, rows, ("FUENTE", "ID"), ("VALOR",))
+        return {r["FUENTE"]: r["VALOR"] for r in merged.collect()}
+
+    merge("a", 1)
+    untouched = sorted(os.listdir(os.path.join(path, "FUENTE=a", "copy=1")))
+    for day in range(2, 7):
+        assert merge("b", day) == {"a": "v1", "b": f"v{day}"}
+    assert sorted(os.listdir(os.path.join(path, "FUENTE=a", "copy=1"))) == untouched
+    assert sorted(os.listdir(os.path.join(path, "FUENTE=b"))) == ["copy=0", "copy=1"]

@@ -42,6 +42,7 @@ def test_discharge_streams_match_batch_tables(spark, small_dir, scratch):
     assert rows_of_spark(published) == expected
     assert rows_of_spark(discharge_stream.read_summary(spark, summary_sink)) == rows_of_spark(
         silver.discharge_summary(spark, small_dir))
+    assert {name for name in os.listdir(summary_sink) if "=" in name} == {"copy=0", "copy=1"}
 
 
 def test_death_stream_matches_batch_detail(spark, small_dir, scratch):
