@@ -24,8 +24,9 @@ def mortality_poisson_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discharge_outcome_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logistic model of in-hospital death with held-out quality figures."""
-    return models.discharge_outcome_classifier(discharge_detail_frame(Inputs(spark, data_dir, "discharge_outcome_classifier")))
+    """Logistic model of in-hospital death, saved, with held-out quality figures."""
+    inputs = Inputs(spark, data_dir, "discharge_outcome_classifier")
+    return models.discharge_outcome_classifier(discharge_detail_frame(inputs), inputs.output("modelo_defuncion"))
 
 
 def death_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -163,8 +163,10 @@ def outcome_pipeline() -> Pipeline:
     return Pipeline(stages=[*indexers, encoder, numeric, scaler, features, model])
 
 
-def discharge_outcome_classifier(detail: DataFrame, test_share: int = 5) -> DataFrame:
-    """Train a logistic model of in-hospital death and report held-out quality.
+def discharge_outcome_classifier(detail: DataFrame, model_path: str, test_share: int = 5) -> DataFrame:
+    """Train a logistic model of in-hospital death, save it at ``model_path`` and report held-out quality.
+
+    The saved ``PipelineModel`` predicts from the columns of ``outcome_features``.
 
     Rows split deterministically by a row hash: one in ``test_share`` is held out. The result lists
     the held-out AUC, accuracy, the accuracy of always predicting the majority class, and sizes.
@@ -175,6 +177,7 @@ def discharge_outcome_classifier(detail: DataFrame, test_share: int = 5) -> Data
     train, test = data.where(~held_out), data.where(held_out)
     fitted = outcome_pipeline().fit(train)
     require_convergence(fitted.stages[-1].summary.totalIterations, "outcome classifier")
+    fitted.write().overwrite().save(model_path)
     scored = fitted.transform(test)
     auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored)
     stats = scored.agg(

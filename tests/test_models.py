@@ -5,10 +5,13 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from corazon.functions import AGE_BAND_LABELS
 from corazon.jobs import models, reports, silver
 from corazon.plans import models as model_plans
+from corazon.plans.discharge_reports import DEATH_REASON_LABEL
 
 
 def test_raking_meets_both_margins(spark, medium_dir):
@@ -90,6 +93,22 @@ def test_classifier_beats_or_matches_majority_class(spark, medium_dir):
     assert metrics["EXACTITUD_PRUEBA"] >= metrics["EXACTITUD_CLASE_MAYORITARIA"] - 0.01
 
 
+def test_classifier_finds_a_planted_signal_and_can_be_loaded(spark, scratch):
+    # Made-up stays: nine in ten patients over 60 die, one in ten of the others.
+    chance = F.when(F.col("EDAD") > 60, 0.9).otherwise(0.1)
+    stays = spark.range(4000).select(
+        F.col("id").cast("int").alias("ID"), (F.col("id") % 100).cast("int").alias("EDAD"), F.lit(3).alias("DIAS_ESTA"),
+        F.lit("HOMBRES").alias("SEXO"), (F.col("id") % 7 + 1).cast("int").alias("ENTIDAD"), F.lit("I219").alias("AFECPRIN"),
+        F.lit("2020-01-01").cast("date").alias("INGRE"), F.lit("2020-01-04").cast("date").alias("EGRESO"),
+    ).withColumn("MOTIVO_EGRESO", F.when(F.rand(5) < chance, DEATH_REASON_LABEL).otherwise("CURACION"))
+    path = f"{scratch}/model"
+    metrics = {r["METRICA"]: r["VALOR"] for r in model_plans.discharge_outcome_classifier(stays, path).collect()}
+    assert metrics["AUC_PRUEBA"] > 0.8
+    assert metrics["EXACTITUD_PRUEBA"] > metrics["EXACTITUD_CLASE_MAYORITARIA"]
+    scored = PipelineModel.load(path).transform(model_plans.outcome_features(stays))
+    assert scored.groupBy(F.col("EDAD") > 70).agg(F.avg("prediction").alias("p")).orderBy("p").first()["p"] < 0.5
+
+
 def test_clusters_are_deterministic_and_cover_states(spark, medium_dir):
     first = sorted((r["CLAVE_ENT"], r["CLUSTER"]) for r in models.state_profile_clusters(spark, medium_dir).collect())
     second = sorted((r["CLAVE_ENT"], r["CLUSTER"]) for r in models.state_profile_clusters(spark, medium_dir).collect())
