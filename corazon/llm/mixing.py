@@ -35,7 +35,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rep
     so each pass only needs two sums.
     """
     placed, _ = ranked(sizes, F.col("source").asc_nulls_last(), label="sources")
-    weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (F.col("rank") % len(weights) + 1).cast("int"))
+    weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (F.col("__rank") % len(weights) + 1).cast("int"))
     placed = written(placed.select("source", "source_size", weight.alias("weight"), (F.col("source_size") * float(max_repeats)).alias("cap")), "source-weights")
     total = float(placed.agg(F.sum("source_size")).first()[0] or 0)
     level = 0.0

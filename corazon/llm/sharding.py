@@ -86,9 +86,9 @@ def hilbert_shards(docs: DataFrame, shards: int, then: tuple[str, ...] = ("doc_i
     places in any order. With fewer rows than shards some shards stay empty.
     """
     placed, total = ranked(docs.withColumn("__curve", curve_position(docs, columns)), "__curve", *then, label="curve-order")
-    shard = F.expr(f"(rank * {shards}L) div {max(total, 1)}L")
+    shard = F.expr(f"(__rank * {shards}L) div {max(total, 1)}L")
     first = F.expr(f"(__shard * {max(total, 1)}L + {shards - 1}L) div {shards}L")
-    placed = placed.withColumn("__shard", shard).withColumn("__slot", F.col("rank") - first)
+    placed = placed.withColumn("__shard", shard).withColumn("__slot", F.col("__rank") - first)
     return placed.select(*[placed[c] for c in docs.columns if c not in ("shard", "slot")], F.col("__shard").cast("int").alias("shard"), F.col("__slot").alias("slot"))
 
 

@@ -27,19 +27,19 @@ def written(df: DataFrame, label: str) -> DataFrame:
 
 
 def ranked(df: DataFrame, *order, label: str) -> tuple[DataFrame, int]:
-    """``df`` with its position in the given order as ``rank`` (0, 1, ...), and its row count.
+    """``df`` with its position in the given order as ``__rank`` (0, 1, ...), and its row count.
 
     The rows are range-partitioned and sorted in parallel. Only one row count per partition comes
     back to the session, to tell each partition where its ranks begin.
     """
     spot = F.monotonically_increasing_id()  # partition number << 33 | place in the partition
-    rows = written(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("rank", spot), label)
-    counts = rows.groupBy(F.shiftright("rank", 33).alias("part")).count().orderBy("part").collect()
+    rows = written(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("__rank", spot), label)
+    counts = rows.groupBy(F.shiftright("__rank", 33).alias("__part")).count().orderBy("__part").collect()
     begins, total = [], 0
     for part, count in counts:
         begins.append((part, total))
         total += count
-    offsets = df.sparkSession.createDataFrame(begins or [(0, 0)], "part long, begin long")
-    place = F.col("rank").bitwiseAND(F.lit((1 << 33) - 1))
-    joined = rows.join(F.broadcast(offsets), F.shiftright("rank", 33) == F.col("part"))
-    return joined.withColumn("rank", F.col("begin") + place).drop("part", "begin"), total
+    offsets = df.sparkSession.createDataFrame(begins or [(0, 0)], "__part long, __begin long")
+    place = F.col("__rank").bitwiseAND(F.lit((1 << 33) - 1))
+    joined = rows.join(F.broadcast(offsets), F.shiftright("__rank", 33) == F.col("__part"))
+    return joined.withColumn("__rank", F.col("__begin") + place).drop("__part", "__begin"), total

@@ -15,7 +15,7 @@ def documents(spark, texts, extra=False):
     rows = [(n, t, ["en", "de", None][n % 3], ["a", "b", None][n % 3], None if t is None else len(t)) for n, t in enumerate(texts)]
     df = spark.createDataFrame(rows, COLUMNS)
     if extra:
-        for name in ("fingerprint", "component_id", "digest", "size", "shard", "slot", "rank", "copies", "kept", "first", "last", "source_size"):
+        for name in ("fingerprint", "component_id", "digest", "size", "shard", "slot", "rank", "part", "begin", "copies", "kept", "first", "last", "source_size"):
             df = df.selectExpr("*", f"'other' AS `{name}`")
     return df
 

@@ -23,6 +23,7 @@ def test_shards_are_even_and_slots_have_no_gaps(spark, shards):
     for r in rows:
         slots[r.shard].append(r.slot)
     assert sorted(r.doc_id for r in rows) == list(range(92))
+    assert {(r["rank"], r.part, r.begin) for r in rows} == {("other",) * 3}
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert set(slots) == set(range(shards)) and max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
 
