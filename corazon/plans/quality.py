@@ -33,7 +33,6 @@ from corazon.sources.catalogs import (
     YES_NO,
     Catalogs,
 )
-from corazon.sources.snapshots import newest_row_per_key
 from corazon.sources.tables import LANDED_DISCHARGE_COLUMNS, SNAPSHOT, SOURCE
 
 DEATHS_SUBJECT = "DEFUNCIONES"
@@ -174,7 +173,6 @@ def discharge_quarantine(rows: DataFrame) -> DataFrame:
     return flagged.where(F.col("MOTIVO").isNotNull())
 
 
-
 def _unknown_date(parts) -> Column:
     gap = F.lit(False)
     for part in parts:
@@ -229,23 +227,14 @@ def discharge_snapshot_changes(rows: DataFrame) -> DataFrame:
     landed = snapshots.count()
     snapshots = bounded_broadcast(snapshots, landed)
     tagged = rows.join(snapshots, [SOURCE, SNAPSHOT]).select(SOURCE, "ID", "__rank", *fields)
-    per_key = newest_row_per_key(tagged, [SOURCE, "ID", "__rank"], fields)
-    newer = per_key.where(F.col("__rank") == 1).select(
-        SOURCE, "ID", F.lit(True).alias("__new"), *[F.col(f).alias(f"n_{f}") for f in fields]
-    )
-    older = per_key.where(F.col("__rank") == 2).select(
-        SOURCE, "ID", F.lit(True).alias("__old"), *[F.col(f).alias(f"o_{f}") for f in fields]
+    version = F.struct(*fields)
+    per_key = tagged.groupBy(SOURCE, "ID").agg(
+        F.max(F.when(F.col("__rank") == 1, version)).alias("new"), F.max(F.when(F.col("__rank") == 2, version)).alias("old")
     )
-    joined = newer.join(older, [SOURCE, "ID"], "full")
-    added = F.col("__old").isNull()
-    dropped = F.col("__new").isNull()
-    changes = [F.struct(F.lit("ALTAS").alias("c"), added.alias("x")),
-               F.struct(F.lit("BAJAS").alias("c"), dropped.alias("x"))]
-    changes += [
-        F.struct(F.lit(f).alias("c"), (~added & ~dropped & ~F.col(f"n_{f}").eqNullSafe(F.col(f"o_{f}"))).alias("x"))
-        for f in fields
-    ]
-    flagged = joined.select(SOURCE, F.explode(F.array(*changes)).alias("p")).where(F.col("p.x"))
-    counts = flagged.groupBy(SOURCE, F.col("p.c").alias("CAMPO")).agg(F.count(F.lit(1)).alias("CAMBIOS"))
+    in_both = F.col("new").isNotNull() & F.col("old").isNotNull()
+    changed = {f: in_both & ~F.col(f"new.{f}").eqNullSafe(F.col(f"old.{f}")) for f in fields}
+    changed |= {"ALTAS": F.col("old").isNull(), "BAJAS": F.col("new").isNull()}
+    totals = per_key.groupBy(SOURCE).agg(*[F.count_if(found).alias(name) for name, found in changed.items()])
+    counts = totals.unpivot([SOURCE], list(changed), "CAMPO", "CAMBIOS").where("CAMBIOS > 0")
     labelled = counts.join(bounded_broadcast(compared, landed), SOURCE)
     return labelled.select(SOURCE, "FECHA_ANTERIOR", "FECHA_NUEVA", "CAMPO", "CAMBIOS")
