@@ -1,10 +1,10 @@
 """Landed discharge text files: header sniffing and a by-name ingest of drifting layouts.
 
-Each yearly file has its own delimiter ('|' or ','), header case and column order. One text scan
-describes every file at once (first line, delimiter, line count); only that one-row-per-file
-description reaches the driver. Files are chosen by name first, so others are never opened. Files are then grouped by their exact header line and each group
-is read with Spark's CSV reader, whose columns bind by position to that header, and the groups are
-unioned by column name. Columns never bind by position across files with different headers.
+Each yearly file has its own delimiter ('|' or ','), header case and column order. Files are chosen
+by name, so others are never opened, and their first lines are read. Files are then grouped by their
+exact header line and each group is read with Spark's CSV reader, whose columns bind by position to
+that header, and the groups are unioned by column name. Columns never bind by position across files
+with different headers.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from corazon.sources.tables import DISCHARGE_FIELDS, SNAPSHOT, SOURCE
 DISCHARGE_FILE_MARK = "egreso"
 PIPE = "|"
 COMMA = ","
+#: Files whose first lines are read at the same time.
+FILES_AT_ONCE = 16
 
 
 def _file_path() -> Column:
@@ -67,54 +70,61 @@ def source_and_snapshot(path: Column) -> tuple[Column, Column]:
     return source.alias(SOURCE), date.alias(SNAPSHOT)
 
 
-def file_descriptions(
-    spark: SparkSession, root: str, mark: str = DISCHARGE_FILE_MARK, paths: Sequence[str] | None = None
-) -> DataFrame:
+def first_lines(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
+    """First line of each file that has one. Spark stops reading a file there, whatever its size."""
+
+    def first_line(path: str) -> str | None:
+        row = spark.read.text(_literal(path)).first()
+        return row and row["value"]
+
+    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+        return {path: line for path, line in zip(paths, pool.map(first_line, paths)) if line is not None}
+
+
+def _header_columns(first_line: str) -> list[Column]:
+    """Delimiter and upper-cased column names told by a file's first line."""
+    sep = F.when(F.contains(first_line, F.lit(PIPE)), F.lit(PIPE)).otherwise(F.lit(COMMA))
+    fields = F.when(sep == PIPE, F.split(first_line, r"\|", -1)).otherwise(F.split(first_line, ",", -1))
+    return [sep.alias("SEPARADOR"), F.transform(fields, F.upper).alias("COLUMNAS")]
+
+
+def describe_files(spark: SparkSession, root: str, mark: str = DISCHARGE_FILE_MARK) -> DataFrame:
     """One row per landed file under ``root``: RUTA (relative), SEPARADOR, COLUMNAS, LINEAS, LEIDO.
 
-    The first line of a file is the earliest line of its first split; the line count covers every
-    split. LEIDO is true when the file name contains ``mark`` (case-sensitive). With ``paths`` only
-    those files are read.
+    One scan counts the lines of all files. The first line of a file is the earliest one of its first
+    split. LEIDO is true when the file name contains ``mark`` (case-sensitive).
     """
-    wanted = root if paths is None else [_literal(p) for p in paths]
-    lines = (
-        spark.read.option("recursiveFileLookup", "true").text(wanted)
-        .select(
-            _file_path().alias("path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("pos"),
-            "value",
-        )
+    lines = spark.read.option("recursiveFileLookup", "true").text(root).select(
+        _file_path().alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("pos"),
+        "value",
     )
     per_file = lines.groupBy("path").agg(
         F.min(F.when(F.col("block") == 0, F.struct("pos", "value"))).getField("value").alias("first_line"),
         F.count(F.lit(1)).alias("n"),
     )
-    sep = F.when(F.col("first_line").contains(PIPE), F.lit(PIPE)).otherwise(F.lit(COMMA))
-    fields = F.when(sep == PIPE, F.split("first_line", r"\|", -1)).otherwise(F.split("first_line", ",", -1))
-    name = F.substring_index("path", "/", -1)
     return per_file.select(
-        F.col("path").alias("__path"),
         _relative(F.col("path"), root).alias("RUTA"),
-        sep.alias("SEPARADOR"),
-        F.transform(fields, F.upper).alias("COLUMNAS"),
+        *_header_columns("first_line"),
         (F.col("n") - 1).alias("LINEAS"),
-        name.contains(mark).alias("LEIDO"),
-        F.col("first_line").alias("__header"),
+        F.substring_index("path", "/", -1).contains(mark).alias("LEIDO"),
     )
 
 
-def describe_files(spark: SparkSession, root: str, mark: str = DISCHARGE_FILE_MARK) -> DataFrame:
-    return file_descriptions(spark, root, mark).drop("__path", "__header")
+def discharge_file_headers(spark: SparkSession, root: str, mark: str = DISCHARGE_FILE_MARK) -> DataFrame:
+    """RUTA, SEPARADOR and COLUMNAS of each file that the discharge reader takes, from first lines alone."""
+    headers = first_lines(spark, discharge_file_paths(spark, root, mark))
+    rows = spark.createDataFrame(list(headers.items()), "path string, first_line string")
+    return rows.select(_relative(F.col("path"), root).alias("RUTA"), *_header_columns("first_line"))
 
 
-def schema_drift(descriptions: DataFrame, expected: Sequence[str] = DISCHARGE_FIELDS) -> DataFrame:
-    """Per read file, expected columns missing from its header and unexpected ones present."""
-    read = descriptions.where("LEIDO")
+def schema_drift(headers: DataFrame, expected: Sequence[str] = DISCHARGE_FIELDS) -> DataFrame:
+    """Per file (RUTA, COLUMNAS), expected columns missing from its header and unexpected ones present."""
     wanted = F.array(*[F.lit(c) for c in expected])
-    missing = read.select("RUTA", F.explode(F.array_except(wanted, F.col("COLUMNAS"))).alias("COLUMNA"),
+    missing = headers.select("RUTA", F.explode(F.array_except(wanted, F.col("COLUMNAS"))).alias("COLUMNA"),
                           F.lit("FALTA").alias("ESTADO"))
-    extra = read.select("RUTA", F.explode(F.array_except(F.col("COLUMNAS"), wanted)).alias("COLUMNA"),
+    extra = headers.select("RUTA", F.explode(F.array_except(F.col("COLUMNAS"), wanted)).alias("COLUMNA"),
                         F.lit("EXTRA").alias("ESTADO"))
     return missing.unionByName(extra)
 
@@ -134,12 +144,9 @@ def read_discharge_files(
     that of the values, such as ``ISO-8859-1``. ``newest_only`` leaves out files that a later snapshot
     of the same source replaces.
     """
-    files = discharge_file_paths(spark, root, mark, newest_only)
-    described = file_descriptions(spark, root, mark, files).select("__path", "SEPARADOR", "__header").collect() if files else []
     groups: dict[tuple[str, str], list[str]] = defaultdict(list)
-    for row in described:  # one small row per file
-        if row["__header"] is not None:
-            groups[(row["SEPARADOR"], row["__header"])].append(row["__path"])
+    for path, header in first_lines(spark, discharge_file_paths(spark, root, mark, newest_only)).items():
+        groups[(PIPE if PIPE in header else COMMA, header)].append(path)
     frames = []
     for (sep, _header), paths in sorted(groups.items()):
         raw = spark.read.csv([_literal(p) for p in sorted(paths)], encoding=encoding, sep=sep, header=True, inferSchema=False, quote='"', escape='"')

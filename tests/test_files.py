@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from corazon.sources.landed_files import describe_files, read_discharge_files, schema_drift
+from corazon.sources.landed_files import describe_files, discharge_file_headers, read_discharge_files, schema_drift
 
 # Made-up discharge files for the test: layouts differ in delimiter, header case, column order,
 # missing and extra columns; one holds only a header and two are not discharge files.
@@ -67,7 +67,7 @@ def test_describe_and_drift(spark, scratch):
     assert described["bronze/egresos_2024_h.csv"]["LINEAS"] == 0
     assert described["bronze/Egresos_2019_x.txt"]["LEIDO"] is False
     assert described["bronze/poblacion_2020.csv"]["LEIDO"] is False
-    drift = {(r["RUTA"], r["COLUMNA"], r["ESTADO"]) for r in schema_drift(describe_files(spark, root)).collect()}
+    drift = {(r["RUTA"], r["COLUMNA"], r["ESTADO"]) for r in schema_drift(discharge_file_headers(spark, root)).collect()}
     assert drift == {("bronze/egresos_2015_c.txt", "VEZ", "FALTA"), ("bronze/egresos_2023_d.csv", "DIAG_TEXTO", "EXTRA")}
 
 
