@@ -16,8 +16,10 @@ import base64
 import gzip
 import hashlib
 import json
+import re
 import uuid
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import pandas as pd
 from pyarrow import fs
@@ -126,6 +128,11 @@ class _MemberWriter:
             self.store.move(self.partial + end, self.final + end)
 
 
+def archive_name(path: str) -> str:
+    """File name of an archive without its extensions; Spark gives paths percent-encoded."""
+    return re.sub(r"(\.warc|\.txt)?\.gz$", "", unquote(path.rpartition("/")[2]))
+
+
 def normalise(spark: SparkSession, source: str, target: str) -> int:
     """Rewrite every monolithic ``.gz`` archive in folder ``source`` into folder ``target``.
 
@@ -146,7 +153,7 @@ def normalise(spark: SparkSession, source: str, target: str) -> int:
                 if writer:
                     writer.close()
                     yield pd.DataFrame({"records": [writer.records]})
-                archive, writer = path, _MemberWriter(disk, folder, path.rpartition("/")[2].split(".")[0])
+                archive, writer = path, _MemberWriter(disk, folder, archive_name(path))
             writer.add(record)
         if writer:
             writer.close()
@@ -162,7 +169,8 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     empty: its bytes are in the record it refers to.
     """
     index = spark.read.schema("record_id string, offset long, length long").json(folder, pathGlobFilter="*.index.jsonl")
-    index = index.select(F.regexp_extract("_metadata.file_name", r"^(.*)\.index\.jsonl$", 1).alias("archive"), "offset", "length")
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    index = index.select(F.regexp_extract(name, r"^(.*)\.index\.jsonl$", 1).alias("archive"), "offset", "length")
     schema = "archive string, record_id string, record_type string, refers_to string, payload_digest string, payload_length long, payload binary"
 
     def fetched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -34,6 +34,16 @@ def test_rewritten_archive_is_one_valid_gzip_with_a_matching_index(spark, scratc
         assert gzip.decompress(data[entry["offset"] : entry["offset"] + entry["length"]]).decode() == record + "\r\n\r\n"
 
 
+def test_archives_whose_names_begin_alike_stay_apart(spark, scratch):
+    Path(f"{scratch}/alike").mkdir()
+    for n, name in enumerate(("web crawl.1.warc.gz", "web crawl.2.warc.gz")):
+        record = f"WARC/1.0\r\nWARC-Record-ID: <r{n}>\r\nContent-Length: 1\r\n\r\n{n}\r\n\r\n"
+        Path(f"{scratch}/alike/{name}").write_bytes(gzip.compress(record.encode()))
+    assert warc.normalise(spark, f"{scratch}/alike", f"file://{scratch}/apart") == 2
+    found = {(r.archive, r.record_id, bytes(r.payload)) for r in warc.read_records(spark, f"file://{scratch}/apart").collect()}
+    assert found == {("web crawl.1", "<r0>", b"0"), ("web crawl.2", "<r1>", b"1")}
+
+
 def test_no_pages(spark, scratch):
     warc.write_monolithic(warc.page_records(spark.createDataFrame([], SCHEMA)), f"{scratch}/none")
     assert warc.normalise(spark, f"{scratch}/none", f"file://{scratch}/nothing") == 0
