@@ -24,6 +24,15 @@ def _stream(spark, landing, schema):
             .option("recursiveFileLookup", "true").parquet(landing))
 
 
+def _forget_last_commit(checkpoint):
+    """Leave the checkpoint as a stop between a batch's output and its commit would: the batch runs again."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
 def test_discharge_streams_match_batch_tables(spark, small_dir, scratch):
     raw = spark.read.parquet(os.path.join(small_dir, "egresos.parquet"))
     catalogs = Catalogs.read(spark, small_dir)
@@ -36,6 +45,8 @@ def test_discharge_streams_match_batch_tables(spark, small_dir, scratch):
         discharge_stream.start_summary_stream(
             _stream(spark, landing, raw.schema), catalogs, summary_sink, os.path.join(scratch, "ck-summary")
         ).awaitTermination()
+        for name in ("ck-detail", "ck-summary"):
+            _forget_last_commit(os.path.join(scratch, name))
     expected = rows_of_spark(silver.discharge_detail(spark, small_dir))
     assert rows_of_spark(discharge_stream.read_detail(spark, detail_sink)) == expected
     published = discharge_stream.publish_detail(spark, detail_sink, os.path.join(scratch, "published"))
