@@ -30,9 +30,9 @@ def parse_death_lines(lines: DataFrame, fields: Sequence[str] = DEATH_FIELDS) ->
         "RUTA", "MIEMBRO", F.transform(F.split("TEXTO", ",", -1), F.upper).alias("__header")
     )
     # One header per member: the lookup is as small as the number of archives.
-    described = headers.withColumn("__width", F.size("__header")).collect()
-    width = max([r["__width"] for r in described], default=len(fields))
-    header_side = bounded_broadcast(headers, len(described))
+    count, widest = headers.agg(F.count("*"), F.max(F.size("__header"))).first()
+    width = widest or len(fields)
+    header_side = bounded_broadcast(headers, count)
     schema = ", ".join(f"f{i} STRING" for i in range(width))
     data = members.where(F.col("LINEA") > 1).join(header_side, ["RUTA", "MIEMBRO"], "inner")
     parsed = data.select("RUTA", "__header", F.from_csv("TEXTO", schema, {"sep": ","}).alias("__row"))
