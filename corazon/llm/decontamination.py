@@ -23,24 +23,32 @@ from pyspark.sql import functions as F
 
 MIN_SHARE = 0.8
 MIN_WORDS = 10
-#: Word positions that count in each seed.
-MASKS = ((0, 1, 2, 5, 6), (0, 1, 3, 4, 8), (0, 2, 3, 6, 7), (0, 1, 4, 5, 7))
+#: Word positions that count in each seed. Any two words of ten can change, and one mask still fits.
+MASKS = ((0, 1, 2, 5, 6), (0, 1, 3, 4, 8), (0, 2, 3, 6, 7), (0, 1, 4, 5, 7), (0, 1, 3, 6, 7))
+#: The same for items of fewer than ``MIN_WORDS`` words, of which one can change.
+SHORT_MASKS = ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))
 #: UTF-8 bytes of test items held in memory at once, beyond the last item of a block.
 BLOCK_BYTES = 8 << 20
 
 _WORD = re.compile(r"[^\W_]+")
+#: Characters of scripts without spaces between words: Thai, Lao, Burmese, Khmer, kana and Han.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
 
 
 def words_of(text: str | None) -> list[str]:
-    """Lower-cased runs of letters and digits."""
-    return _WORD.findall(text.lower()) if text else []
+    """Lower-cased runs of letters and digits; in scripts without spaces every character is a word."""
+    if not text:
+        return []
+    text = text.lower()
+    return _WORD.findall(text if text.isascii() else _UNSPACED.sub(r" \g<0> ", text))
 
 
-def best_stretch(equal: np.ndarray, min_share: float = MIN_SHARE) -> tuple[int, int]:
-    """Start and end of the stretch with the most agreeing words at a share of ``min_share`` or more.
+def best_stretch(equal: np.ndarray, least: int = 1, min_share: float = MIN_SHARE) -> tuple[int, int]:
+    """Start and end of the stretch with the most agreeing words, of ``least`` words or more.
 
-    Agreeing words score ``1 - min_share``, others ``-min_share``: exactly the stretches of a high
-    enough share have a score of at least zero.
+    At least ``min_share`` of its words agree. Agreeing words score ``1 - min_share``, others
+    ``-min_share``: exactly the stretches of a high enough share have a score of at least zero. A stretch
+    begins and ends with agreeing words unless it would then be too short. ``(0, 0)`` if there is none.
     """
     score = np.concatenate([[0.0], np.cumsum(np.where(equal, 1 - min_share, -min_share))])
     agreed = np.concatenate([[0], np.cumsum(equal)])
@@ -51,7 +59,13 @@ def best_stretch(equal: np.ndarray, min_share: float = MIN_SHARE) -> tuple[int,
             end = start + 1 + int(ends[-1])
             while not equal[end - 1]:
                 end -= 1
-            best = max(best, (int(agreed[end] - agreed[start]), -int(start), int(end)))
+            if end - start >= least:
+                best = max(best, (int(agreed[end] - agreed[start]), -int(start), int(end)))
+    if len(equal) >= least:
+        counts = agreed[least:] - agreed[:-least]
+        start = int(np.argmax(2 * counts + equal[: len(counts)]))
+        if counts[start] > best[0] and counts[start] >= min_share * least - 1e-9:
+            return start, start + least
     return -best[1], best[2]
 
 
@@ -63,7 +77,10 @@ class BenchmarkIndex:
         texts = [words_of(text) for _, text in items]
         self.vocabulary = {word: n for n, word in enumerate(sorted({w for words in texts for w in words}), 1)}
         self.texts = [self._numbers(words) for words in texts]
-        found = [(seed, n, at) for n, words in enumerate(self.texts) for seeds, starts in self._seeds(words) for seed, at in zip(seeds, starts)]
+        kinds = [len(words) < MIN_WORDS for words in self.texts]
+        #: Whether there are items to find by ``MASKS`` (False) and by ``SHORT_MASKS`` (True).
+        self.kinds = sorted(set(kinds))
+        found = [(seed, n, at) for n, words in enumerate(self.texts) for seeds, starts in self._seeds(words, kinds[n]) for seed, at in zip(seeds, starts)]
         found.sort()
         self.seeds = np.array([f[0] for f in found], dtype=np.uint64)
         self.places = np.array([f[1:] for f in found], dtype=np.int64).reshape(-1, 2)
@@ -74,9 +91,9 @@ class BenchmarkIndex:
         return np.fromiter((known(w, 0) for w in words), dtype=np.int64, count=len(words))
 
     @staticmethod
-    def _seeds(words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _seeds(words: np.ndarray, short: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Per mask, the hashes and positions where all counted words are known."""
-        for n, mask in enumerate(MASKS):
+        for n, mask in enumerate(SHORT_MASKS, len(MASKS)) if short else enumerate(MASKS):
             room = len(words) - mask[-1]
             if room <= 0:
                 continue
@@ -91,7 +108,7 @@ class BenchmarkIndex:
         """``(item_id, first word, words, agreeing words)`` for every test item found in a text."""
         words = self._numbers(words_of(text))
         diagonals = set()
-        for seeds, starts in self._seeds(words):
+        for seeds, starts in (found for short in self.kinds for found in self._seeds(words, short)):
             low, high = np.searchsorted(self.seeds, seeds, "left"), np.searchsorted(self.seeds, seeds, "right")
             for hit in np.flatnonzero(high > low):
                 for item, at in self.places[low[hit] : high[hit]]:
@@ -100,11 +117,11 @@ class BenchmarkIndex:
         for item, offset in diagonals:
             own = self.texts[item]
             first, last = max(0, -offset), min(len(own), len(words) - offset)
-            equal = own[first:last] == words[first + offset : last + offset]
-            if equal.sum() < min(MIN_WORDS, len(own)) * MIN_SHARE:
+            equal, least = own[first:last] == words[first + offset : last + offset], min(MIN_WORDS, len(own))
+            if equal.sum() < least * MIN_SHARE:
                 continue
-            start, end = best_stretch(equal)
-            if end - start >= min(MIN_WORDS, len(own)):
+            start, end = best_stretch(equal, least)
+            if end > start:
                 best[item] = max(best.get(item, (0, 0, 0)), (int(equal[start:end].sum()), -(first + offset + start), end - start))
         return [(self.ids[item], -at, size, agreed) for item, (agreed, at, size) in sorted(best.items())]
 
@@ -125,9 +142,10 @@ def benchmark_blocks(benchmark: DataFrame) -> Iterator[BenchmarkIndex]:
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, first_word, words, agreeing_words``: a row per document and test item in it.
 
-    Words are lower-cased runs of letters and digits. An overlap has at least ``MIN_WORDS`` words (all of
-    a shorter item) of which ``MIN_SHARE`` agree. An item shorter than the shortest mask has no
-    seed and is never found. NULL and empty texts have no overlaps. Clean documents have no row.
+    Words are lower-cased runs of letters and digits; in scripts without spaces every character is a
+    word. An overlap has at least ``MIN_WORDS`` words (all of a shorter item) of which ``MIN_SHARE`` agree.
+    Items of fewer than four words are not looked for: ordinary text has such phrases without having
+    copied them. NULL and empty texts have no overlaps. Clean documents have no row.
     """
     schema = "doc_id long, item_id long, first_word long, words long, agreeing_words long"
     found = docs.sparkSession.createDataFrame([], schema)

@@ -1,6 +1,7 @@
 import random
+from itertools import combinations
 
-from corazon.llm.decontamination import benchmark_overlaps, drop_contaminated
+from corazon.llm.decontamination import BenchmarkIndex, benchmark_overlaps, drop_contaminated
 from tests.llm.rows import ODD_TEXTS, documents, words
 
 
@@ -24,6 +25,25 @@ def test_finds_passages_with_substituted_words(spark):
     assert kept.columns == docs.columns
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    # Made-up test items.
+    items = ["Name the largest moon", "Which planet has rings today", "How many legs has a spider", "水の沸点は何度ですか。答えは百度です。", "光速是每秒多少公里？"]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = documents(spark, [f"Before it {item} and after it" for item in items] + ["Which planet has moons today", "Which planet has two moons", "水は百度で沸く"])
+    found = {(r.doc_id, r.item_id, r.agreeing_words) for r in benchmark_overlaps(docs, bench).collect()}
+    assert found == {(0, 0, 4), (1, 1, 5), (2, 2, 6), (3, 3, 17), (4, 4, 9), (5, 1, 4)}
+    assert [r.doc_id for r in drop_contaminated(docs, bench).collect()] == [6, 7]
+
+
+def test_any_fifth_of_the_words_can_change():
+    for size in (5, 6, 7, 8, 9, 10, 15):
+        item = words(size, size, 10**6)
+        index = BenchmarkIndex([(7, " ".join(item))])
+        for changed in combinations(range(size), size // 5):
+            copy = ["other" if n in changed else word for n, word in enumerate(item)]
+            assert index.overlaps(" ".join(["before", *copy, "after"])), changed
+
+
 def test_empty_tables(spark):
     docs, bench = documents(spark, ["a b c"]), spark.createDataFrame([], "item_id long, text string")
     assert benchmark_overlaps(docs, bench).count() == 0
