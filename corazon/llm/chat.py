@@ -53,8 +53,12 @@ def format_chats(conversations: DataFrame) -> DataFrame:
     * A NULL role is written ``unknown``, a NULL text as an empty turn.
     * Marker openings inside a text get a backslash (``<|`` becomes ``<\\|``), so nobody can forge
       a turn; taking one backslash away restores the text.
+    * A turn with a NULL ``conv_id`` can't be told to belong to any other: each becomes a chat of one turn
+      with a NULL ``conv_id``. It is no snapshot of a conversation, nor is a conversation one of it.
     * A conversation must fit one row, as its rendering is one value.
     """
+    stray = conversations.where("conv_id IS NULL").select("conv_id", "turn", "role", "text").distinct()
+    conversations = conversations.where("conv_id IS NOT NULL")
     kept = maximal_conversations(conversations)
     said = F.regexp_replace(F.coalesce("text", F.lit("")), r"<(\\*)\|", r"<\\$1|")
     line = F.concat(F.lit(OPENING), F.coalesce("role", F.lit("unknown")), F.lit("\n"), said, F.lit(CLOSING + "\n"))
@@ -62,4 +66,5 @@ def format_chats(conversations: DataFrame) -> DataFrame:
     key = F.struct(F.col("turn").isNull().alias("late"), "turn", "role", digest.alias("body"), line.alias("line"))
     turns = conversations.select("conv_id", "turn", "role", "text").distinct().join(kept, "conv_id")
     grouped = turns.groupBy("conv_id").agg(F.first("turns").alias("turns"), F.array_sort(F.collect_list(key)).alias("lines"))
-    return grouped.select("conv_id", "turns", F.array_join("lines.line", "").alias("chat"))
+    chats = grouped.select("conv_id", "turns", F.array_join("lines.line", "").alias("chat"))
+    return chats.unionByName(stray.select("conv_id", F.lit(1).alias("turns"), line.alias("chat")))

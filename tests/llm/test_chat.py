@@ -18,6 +18,17 @@ def test_only_the_longest_snapshot_is_rendered(spark):
     assert [(role, re.sub(r"<\\(\\*)\|", r"<\1|", text)) for role, text in parts] == [(r or "unknown", t or "") for r, t in turns]
 
 
+def test_turns_without_a_conversation_stay_apart(spark):
+    # Made-up turns; together, those without a conversation would begin with all of conversation 1.
+    rows = [(None, 0, "user", "Hi", "z"), (None, 1, "assistant", "Hello", "z"), (None, 1, "assistant", "Hello", "y"), (None, None, None, None, "z")]
+    rows += [(1, 0, "user", "Hi", "z"), (3, 0, "user", "Bye", "z"), (1, 1, "assistant", "Hello", "z")]
+    chats = format_chats(spark.createDataFrame(rows, SCHEMA)).collect()
+    hi, hello = "<|im_start|>user\nHi<|im_end|>\n", "<|im_start|>assistant\nHello<|im_end|>\n"
+    stray = [(None, 1, text) for text in (hi, hello, "<|im_start|>unknown\n<|im_end|>\n")]
+    assert {tuple(r) for r in chats} == {*stray, (1, 2, hi + hello), (3, 1, "<|im_start|>user\nBye<|im_end|>\n")}
+    assert len(chats) == 5
+
+
 def test_no_python_and_no_rows(spark):
     chats = format_chats(spark.createDataFrame([], SCHEMA))
     assert chats.count() == 0
