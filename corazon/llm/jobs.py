@@ -6,10 +6,12 @@ whole. The digest columns here let results be compared without moving texts arou
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corazon.llm import chat, decontamination, exact_dedup, language_id, mixing, sharding, simhash, substring_dedup, warc
+from corazon.llm import alignment, chat, decontamination, exact_dedup, language_id, mixing, sharding, simhash, substring_dedup, warc
 from corazon.llm.workspace import fresh_folder
 from corazon.sources.tables import read_table
 
@@ -87,3 +89,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of its equal texts every document is kept as."""
     return exact_dedup.duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer align on every document.
+
+    Their files lie in ``tokenizer_dir``, or else in the folder that ``TOKENIZER_DIR`` names.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    pair = alignment.TokenizerPair(f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    return alignment.token_alignment(read_table(spark, data_dir, "documents"), pair)
