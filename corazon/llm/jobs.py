@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corazon.llm import alignment, chat, decontamination, exact_dedup, language_id, mixing, sharding, simhash, substring_dedup, warc
+from corazon.llm import alignment, chat, decontamination, exact_dedup, language_id, mixing, personal_data, sharding, simhash, substring_dedup, warc
 from corazon.llm.workspace import fresh_folder
 from corazon.sources.tables import read_table
 
@@ -99,3 +99,15 @@ def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     pair = alignment.TokenizerPair(f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
     return alignment.token_alignment(read_table(spark, data_dir, "documents"), pair)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document, and the words next to it that would give it away."""
+    found = personal_data.personal_spans(read_table(spark, data_dir, "documents"))
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    plain = F.filter("spans", lambda s: s["kind"] != personal_data.TERM_KIND)
+    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(places(plain).cast("binary"), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
