@@ -108,6 +108,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def places(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
     plain = F.filter("spans", lambda s: s["kind"] != personal_data.TERM_KIND)
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    counts = [number(kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(places(plain).cast("binary"), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
