@@ -15,6 +15,7 @@ from corazon.jobs.silver import (
 from corazon.operators import overwrite_table
 from corazon.plans import (
     death_reports,
+    disclosure_control,
     discharge_reports,
     discharges,
     indicators,
@@ -207,6 +208,16 @@ def age_specific_mortality_rates(spark: SparkSession, data_dir: str) -> DataFram
     return age_rates_frame(_inputs(spark, data_dir, "age_specific_mortality_rates"))
 
 
+def death_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's change in heart-disease deaths, split into growth, ageing and risk."""
+    return indicators.death_change_drivers(age_rates_frame(_inputs(spark, data_dir, "death_change_drivers")))
+
+
+def publishable_death_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly tables of heart-disease deaths by state and diagnosis, with small numbers kept secret."""
+    return disclosure_control.publishable_death_tables(_inputs(spark, data_dir, "publishable_death_tables").deaths)
+
+
 def age_standardized_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Directly age-standardised heart-disease death rates by state, year and sex."""
     return indicators.age_standardized_mortality(age_rates_frame(_inputs(spark, data_dir, "age_standardized_mortality")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from corazon.jobs._inputs import Inputs
 from corazon.operators import overwrite_table
-from corazon.plans import readmission_risk, stays
+from corazon.plans import hospital_networks, readmission_risk, stays
 from corazon.sources.tables import PATIENT_STAYS
 
 
@@ -24,6 +24,24 @@ def heart_readmission_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return stays.heart_readmission_rates(episodes)
 
 
+def readmission_free_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long heart-disease patients stay out of hospital after going home, by state."""
+    inputs = Inputs(spark, data_dir, "readmission_free_curve")
+    return stays.readmission_free_curve(overwrite_table(stays.care_episodes(inputs.table(PATIENT_STAYS)), inputs.output("episodios_atencion")))
+
+
+def hospital_infection_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients who lay in a hospital at the same time as someone with an infectious disease."""
+    return hospital_networks.infection_contacts(Inputs(spark, data_dir, "hospital_infection_contacts").table(PATIENT_STAYS))
+
+
+def hospital_referral_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hospitals by their place in the network of heart-disease transfers."""
+    inputs = Inputs(spark, data_dir, "hospital_referral_ranking")
+    transfers = overwrite_table(hospital_networks.heart_transfers(inputs.table(PATIENT_STAYS)), inputs.output("traslados"))
+    return hospital_networks.referral_ranking(transfers)
+
+
 def readmission_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the episodes that ended before 2024, save the model and score the later ones with it."""
     inputs = Inputs(spark, data_dir, "readmission_risk_scores")

@@ -7,7 +7,7 @@ no record-level data is shuffled by these steps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corazon.functions import code_category, starts_with_code
@@ -142,3 +142,36 @@ def heart_code_share(deaths: DataFrame, discharge_rows: DataFrame) -> DataFrame:
     )
     both = death_share.unionByName(stay_share)
     return both.withColumn("PROPORCION", F.col("FILAS_I") / F.col("FILAS"))
+
+
+def death_change_drivers(rates: DataFrame, first: int = 2015, last: int = 2024) -> DataFrame:
+    """Each state's change in deaths, split into population growth, ageing and changed risk.
+
+    Deaths are the population, times each stratum's share of it, times the stratum's risk. What one of these
+    three adds depends on whether the others have changed before it, so its effect is averaged over
+    all orders. The three effects add up to the change.
+    """
+    known = rates.where(F.col("ANO").isin(first, last) & (F.col("POBLACION") > 0))
+
+    def of(name: str, year: int) -> Column:
+        return F.sum(F.when(F.col("ANO") == year, F.col(name)))
+
+    strata = known.groupBy("CLAVE_ENT", "SEXO", "RANGO_EDAD").agg(
+        *[of(name, year).alias(f"{alias}{n}") for n, year in enumerate((first, last)) for name, alias in (("POBLACION", "p"), ("MUERTES", "d"))]
+    )
+
+    def expected(shares: int, risks: int) -> Column:
+        """Deaths per inhabitant with the age structure of one year and the risks of another."""
+        deaths = F.col(f"p{shares}") * F.col(f"d{risks}") / F.col(f"p{risks}")
+        return F.coalesce(F.sum(deaths), F.lit(0.0)) / F.sum(f"p{shares}")
+
+    states = strata.groupBy("CLAVE_ENT").agg(
+        *[F.sum(f"{name}{n}").alias(f"{name}{n}") for name in "pd" for n in (0, 1)],
+        *[expected(s, r).alias(f"e{s}{r}") for s in (0, 1) for r in (0, 1)],
+    ).where("p0 IS NOT NULL AND p1 IS NOT NULL")
+    return states.select(
+        "CLAVE_ENT", F.col("d0").alias(f"MUERTES_{first}"), F.col("d1").alias(f"MUERTES_{last}"),
+        F.expr("(p1 - p0) * (2 * e00 + e01 + e10 + 2 * e11) / 6").alias("CRECIMIENTO"),
+        F.expr("((2 * p0 + p1) * (e10 - e00) + (p0 + 2 * p1) * (e11 - e01)) / 6").alias("ENVEJECIMIENTO"),
+        F.expr("((2 * p0 + p1) * (e01 - e00) + (p0 + 2 * p1) * (e11 - e10)) / 6").alias("RIESGO"),
+    )

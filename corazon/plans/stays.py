@@ -66,6 +66,34 @@ def heart_readmission_rates(episodes: DataFrame) -> DataFrame:
     return rates.withColumn("PROPORCION", F.col("REINGRESOS") / F.col("EPISODIOS"))
 
 
+def readmission_free_curve(episodes: DataFrame) -> DataFrame:
+    """Share of heart-disease patients not yet back in hospital, per state and day after going home.
+
+    Patients who have not returned by the last day of the table are followed until then and drop out of
+    those at risk, instead of counting as never returning (the Kaplan-Meier estimate). Episodes are
+    first summed to one row per state and day, so the running products cover days, not patients.
+    """
+    following = F.lead("INICIO").over(Window.partitionBy("PACIENTE").orderBy("INICIO"))
+    last = episodes.agg(F.max("INICIO")).first()[0]
+    until = F.coalesce(following, F.lit(last).cast("date"))
+    followed = episodes.withColumn("DIA", F.datediff(until, "FIN")).withColumn("__back", following.isNotNull())
+    followed = followed.where(F.col("CORAZON") & ~F.col("DEFUNCION") & (F.col("FIN") <= F.lit(last).cast("date")))
+    days = followed.groupBy("ENTIDAD", "DIA").agg(F.count(F.lit(1)).alias("__ended"), F.count_if("__back").alias("REINGRESOS"))
+    order = Window.partitionBy("ENTIDAD").orderBy("DIA")
+    at_risk = F.sum("__ended").over(order.rowsBetween(0, Window.unboundedFollowing))
+    days = days.withColumn("EN_RIESGO", at_risk).where("REINGRESOS > 0")
+    left = F.col("EN_RIESGO") - F.col("REINGRESOS")
+    # Once all at risk are back, the share is 0 and stays there; its logarithm would not exist.
+    none_left = F.min(left).over(order) == 0
+    stayed = F.exp(F.sum(F.when(left > 0, F.ln(left / F.col("EN_RIESGO")))).over(order))
+    variance = F.sum(F.when(left > 0, F.col("REINGRESOS") / (F.col("EN_RIESGO") * left))).over(order)
+    return days.select(
+        "ENTIDAD", "DIA", "EN_RIESGO", "REINGRESOS",
+        F.when(none_left, 0.0).otherwise(stayed).alias("SIN_REINGRESO"),
+        F.when(~none_left, stayed * F.sqrt(variance)).alias("ERROR_ESTANDAR"),
+    )
+
+
 def discharge_readmissions(rows: DataFrame) -> DataFrame:
     """Stays that begin within 30 days of an earlier stay with the same record id in one source."""
     dated = typed_discharges(latest_snapshot(rows).withColumn("__id", F.col("ID"))).where("INGRE IS NOT NULL AND EGRESO IS NOT NULL")
