@@ -64,10 +64,12 @@ class FileInputs:
     catalog_files: list[CatalogFile]
     output_dir: str
     encoding: str = "UTF-8"
+    #: Discharge files to read instead of the newest ones in their folder.
+    discharge_files: tuple[str, ...] | None = None
 
     @property
     def current_discharges(self) -> DataFrame:
-        return read_discharge_files(self.spark, self.discharge_dir, encoding=self.encoding, newest_only=True)
+        return read_discharge_files(self.spark, self.discharge_dir, encoding=self.encoding, newest_only=True, paths=self.discharge_files)
 
     @property
     def deaths(self) -> DataFrame:

@@ -5,12 +5,19 @@ All jobs over one data folder publish to the same silver folder, where each tabl
 
 from __future__ import annotations
 
+import logging
+import uuid
+
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corazon.jobs._inputs import FileInputs, Inputs
 from corazon.operators import overwrite_table, union_by_name
 from corazon.plans import discharges, indicators, mortality, population
+from corazon.session import work_dir
+from corazon.sources import archives, downloads
+from corazon.sources.landed_files import DISCHARGE_FILE_MARK
 
 # Published table names.
 DEATH_DETAIL_TABLE = "mortalidad_inegi_per_people"
@@ -23,6 +30,9 @@ DISCHARGE_SUMMARY_TABLE = "egresos_dgis"
 # Folder of the published tables, shared by all jobs of this module.
 SILVER = "silver"
 
+# Names of the downloads of deaths and population.
+DEATH_SOURCE, POPULATION_SOURCE = "defunciones", "poblacion"
+
 # Where each table keeps state code, state name, year, sex, age band and total; None if it has none.
 STRATA = ("ENTIDAD", "NOMBRE", "ANIO", "SEXO", "RANGO_EDAD")
 STRATUM_COLUMNS = {
@@ -166,3 +176,30 @@ def silver_totals(tables: dict[str, DataFrame]) -> DataFrame:
 def silver_from_files(files: FileInputs) -> DataFrame:
     """Build all six silver tables from landed text files and total what they hold."""
     return silver_totals(write_silver_tables(files))
+
+
+def silver_from_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all six silver tables from a folder of downloads and total what they hold.
+
+    The folder holds archives and text files of discharges, deaths and population named
+    ``<source>_<yyyyMMdd>``, and the catalogs as ``CAT_<name>``. Of each source the newest download with usable
+    data counts. Archives without any are logged and written to ``descargas_sin_datos``.
+    """
+    output = work_dir(spark, data_dir, SILVER)
+    unpacked = f"{output}/descargas/{uuid.uuid4().hex}"
+    # Written once: reading the report again would unpack the archives again.
+    report = overwrite_table(downloads.unpack_archives(spark, data_dir, unpacked), f"{output}/descargas_estado")
+    unusable = overwrite_table(report.where(F.col("ESTADO") != archives.OK), f"{output}/descargas_sin_datos")
+    for path, _member, state in unusable.toLocalIterator():
+        logging.getLogger(__name__).warning("%s: %s", path, state)
+    newest = downloads.newest_files(spark, [data_dir, unpacked])
+    missing = [name for name in (DEATH_SOURCE, POPULATION_SOURCE) if name not in newest]
+    if missing:
+        raise FileNotFoundError(f"no usable download of {' and '.join(missing)} in {data_dir}")
+    discharge_files = tuple(path for source, path in sorted(newest.items()) if DISCHARGE_FILE_MARK in source)
+    totals = silver_from_files(FileInputs(
+        spark, data_dir, newest[DEATH_SOURCE], newest[POPULATION_SOURCE], downloads.catalog_files(spark, data_dir), output, discharge_files=discharge_files
+    ))
+    store, folder = fs.FileSystem.from_uri(unpacked)
+    store.delete_dir(folder)  # the tables are written, and the archives still hold this text
+    return totals

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corazon.functions import starts_with_code
+from corazon.operators import bounded_broadcast
 from corazon.plans.discharges import HEART_PREFIX
 
 INFECTIOUS_CHAPTERS = ("A", "B")
@@ -91,13 +92,13 @@ def referral_ranking(transfers: DataFrame, steps: int = 5) -> DataFrame:
     ranks = hospitals.withColumn("rank", F.lit(1.0)).checkpoint()
     sent = ranks.select(F.col("CLUES").alias("ORIGEN"), "ENVIADOS")
     shares = transfers.join(sent, "ORIGEN").select("ORIGEN", "DESTINO", (F.col("TRASLADOS") / F.col("ENVIADOS")).alias("share")).checkpoint()
-    change = 1.0
+    count, change = ranks.count(), 1.0
     while change > TOLERANCE:
         for _ in range(steps):
             before = ranks.select(F.col("CLUES").alias("ORIGEN"), F.col("rank").alias("from"))
-            passed = shares.join(before, "ORIGEN").groupBy(F.col("DESTINO").alias("CLUES")).agg(F.sum(F.col("share") * F.col("from")).alias("got"))
+            passed = shares.join(bounded_broadcast(before, count), "ORIGEN").groupBy(F.col("DESTINO").alias("CLUES")).agg(F.sum(F.col("share") * F.col("from")).alias("got"))
             moved = 1 + FOLLOWED * F.coalesce("got", F.lit(0.0))
-            ranks = ranks.join(passed, "CLUES", "left").select("CLUES", "ENVIADOS", "RECIBIDOS", moved.alias("rank"), F.col("rank").alias("last"))
+            ranks = ranks.join(bounded_broadcast(passed, count), "CLUES", "left").select("CLUES", "ENVIADOS", "RECIBIDOS", moved.alias("rank"), F.col("rank").alias("last"))
         ranks = ranks.checkpoint()
         change, total = ranks.agg(F.max(F.abs(F.col("rank") - F.col("last"))), F.sum("rank")).first()
         ranks = ranks.drop("last")

@@ -136,20 +136,24 @@ def read_discharge_files(
     mark: str = DISCHARGE_FILE_MARK,
     encoding: str = "UTF-8",
     newest_only: bool = False,
+    paths: Sequence[str] | None = None,
 ) -> DataFrame:
     """Every data line of every discharge file under ``root`` as strings, aligned by column name.
 
     Columns a file lacks are NULL and columns outside ``fields`` are dropped. Empty fields are NULL;
     quoted fields may hold the delimiter. RUTA is the file's path relative to ``root``. ``encoding`` is
     that of the values, such as ``ISO-8859-1``. ``newest_only`` leaves out files that a later snapshot
-    of the same source replaces.
+    of the same source replaces. ``paths`` names the files to read instead of all discharge files.
     """
+    if paths is None:
+        paths = discharge_file_paths(spark, root, mark, newest_only)
+    reject_workbooks(paths)
     groups: dict[tuple[str, str], list[str]] = defaultdict(list)
-    for path, header in first_lines(spark, discharge_file_paths(spark, root, mark, newest_only)).items():
+    for path, header in first_lines(spark, paths).items():
         groups[(PIPE if PIPE in header else COMMA, header)].append(path)
     frames = []
-    for (sep, _header), paths in sorted(groups.items()):
-        raw = spark.read.csv([_literal(p) for p in sorted(paths)], encoding=encoding, sep=sep, header=True, inferSchema=False, quote='"', escape='"')
+    for (sep, _header), alike in sorted(groups.items()):
+        raw = spark.read.csv([_literal(p) for p in sorted(alike)], encoding=encoding, sep=sep, header=True, inferSchema=False, quote='"', escape='"')
         frame = uppercase_columns(raw)
         frame = ensure_columns(frame, fields).select(
             _relative(_file_path(), root).alias("RUTA"), *[empty_to_null(c) for c in fields]
