@@ -1,6 +1,7 @@
 """Sharding along a Hilbert curve, so that a shard covers a compact region of the metadata.
 
-Each metadata column is quantised to a few bits by its own quantiles. The Hilbert curve visits the
+Each metadata column is quantised to a few bits by its own quantiles, a text column by those of its
+values' ranks. The Hilbert curve visits the
 resulting grid in steps between neighbouring cells, so a run of documents in curve order spans a
 narrow range of *every* column, and readers that filter on any of them can skip most files by their
 minimum and maximum values.
@@ -10,10 +11,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corazon.llm.workspace import ranked
+from corazon.llm.workspace import ranked, written
+from corazon.operators import bounded_broadcast
 
 DIMENSIONS = ("source", "lang", "n_chars")
 BITS = 5
@@ -44,38 +46,36 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _as_number(df: DataFrame, columns: tuple[str, ...]) -> list[Column]:
-    """Each column as a double that keeps its order; texts by the bytes after their common prefix."""
-    texts = [c for c in columns if dict(df.dtypes)[c] == "string"]
-    ends = df.agg(F.lit(0), *[f(F.col(c)).alias(f"{f.__name__}_{c}") for c in texts for f in (F.min, F.max)]).first()
-    numbers = []
-    for c in columns:
-        if c not in texts:
-            numbers.append(F.col(c).cast("double"))
+def _with_numbers(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """``df`` with each column as a double ``__axis<n>`` that keeps its order; a text becomes its rank among the distinct texts."""
+    kinds = dict(df.dtypes)
+    for n, name in enumerate(columns):
+        if kinds[name] != "string":
+            df = df.withColumn(f"__axis{n}", F.col(name).cast("double"))
             continue
-        low, high = ((ends[f"{f}_{c}"] or "").encode() for f in ("min", "max"))
-        shared = next((i for i, (x, y) in enumerate(zip(low, high)) if x != y), min(len(low), len(high)))
-        octets = F.rpad(F.hex(F.substring(F.col(c).cast("binary"), shared + 1, 6)), 12, "0")
-        numbers.append(F.conv(octets, 16, 10).cast("double"))
-    return numbers
+        values, count = ranked(df.select(F.col(name).alias("__value")).where("__value IS NOT NULL").distinct(), "__value", label="distinct-values")
+        ranks = written(values.select("__value", F.col("__rank").cast("double").alias(f"__axis{n}")), "value-ranks")
+        df = df.join(bounded_broadcast(ranks, count), F.col(name) == F.col("__value"), "left").drop("__value")
+    return df
 
 
-def curve_position(df: DataFrame, columns: tuple[str, ...] = DIMENSIONS, bits: int = BITS) -> Column:
-    """Column expression: where a row of ``df`` lies on the Hilbert curve over ``columns``.
+def with_curve_position(df: DataFrame, columns: tuple[str, ...] = DIMENSIONS, bits: int = BITS) -> DataFrame:
+    """``df`` with ``__curve``: where each row lies on the Hilbert curve over ``columns``.
 
     The cut points are quantiles over all rows, ``2 ** bits - 2`` per column. NULL has cell 0 of its
     own.
     """
-    numbers = _as_number(df, columns)
+    axes = [f"__axis{n}" for n in range(len(columns))]
+    numbered = _with_numbers(df, columns)
     steps = [i / ((1 << bits) - 1) for i in range(1, (1 << bits) - 1)]
-    cuts = [np.unique(found or []) for found in df.agg(*[F.percentile_approx(n, steps, 10_000) for n in numbers]).first()]
+    cuts = [np.unique(found or []) for found in numbered.agg(*[F.percentile_approx(axis, steps, 10_000) for axis in axes]).first()]
 
     @F.pandas_udf("long")
     def position(rows: pd.DataFrame) -> pd.Series:
         cells = [np.where(rows[c].isna(), 0, 1 + np.searchsorted(cut, rows[c].to_numpy(float), side="left")) for c, cut in zip(rows, cuts)]
         return pd.Series(hilbert_index(np.stack(cells, axis=1), bits))
 
-    return position(F.struct(*[n.alias(f"axis{i}") for i, n in enumerate(numbers)]))
+    return numbered.withColumn("__curve", position(F.struct(*axes))).drop(*axes)
 
 
 def hilbert_shards(docs: DataFrame, shards: int, then: tuple[str, ...] = ("doc_id",), columns: tuple[str, ...] = DIMENSIONS) -> DataFrame:
@@ -85,7 +85,7 @@ def hilbert_shards(docs: DataFrame, shards: int, then: tuple[str, ...] = ("doc_i
     most one row, and slots count from 0 without gaps. Rows that tie in everything take their
     places in any order. With fewer rows than shards some shards stay empty.
     """
-    placed, total = ranked(docs.withColumn("__curve", curve_position(docs, columns)), "__curve", *then, label="curve-order")
+    placed, total = ranked(with_curve_position(docs, columns), "__curve", *then, label="curve-order")
     shard = F.expr(f"(__rank * {shards}L) div {max(total, 1)}L")
     first = F.expr(f"(__shard * {max(total, 1)}L + {shards - 1}L) div {shards}L")
     placed = placed.withColumn("__shard", shard).withColumn("__slot", F.col("__rank") - first)

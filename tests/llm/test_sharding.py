@@ -44,3 +44,10 @@ def test_shards_cover_narrow_ranges_and_keep_all_rows(spark, scratch):
     for column, value in (("source", "5"), ("n_chars", 500)):
         hit = read.groupBy("shard").agg({column: "min"}).join(read.groupBy("shard").agg({column: "max"}), "shard")
         assert hit.where((hit[f"min({column})"] <= value) & (hit[f"max({column})"] >= value)).count() <= 32
+
+
+def test_sources_that_differ_late_in_their_names_lie_apart(spark):
+    names = ["https://alpha", "https://beta", "https://gamma", "zzz"]
+    docs = spark.range(400).selectExpr("id AS doc_id", f"element_at(split('{','.join(names)}', ','), int(id % 4) + 1) AS source")
+    rows = hilbert_shards(docs, 4, columns=("source",)).collect()
+    assert {(r.shard, r.source) for r in rows} == set(enumerate(names))
