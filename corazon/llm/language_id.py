@@ -30,8 +30,8 @@ EMBEDDING = 16
 SAMPLE_PER_LANGUAGE = 800
 #: Labelled documents read in all; with many languages each gets its share.
 SAMPLE_ROWS = 8_000
-#: Languages learned at most, the most frequent first.
-MAX_LANGUAGES = 200
+#: What a language's share never falls below, so that every one is learned.
+LEAST_PER_LANGUAGE = 20
 REJECTED_SHARE = 0.002
 #: Subword shares are tiny; while training they are multiplied by this to give gradients of ordinary size.
 SCALE = np.float32(2 ** (BUCKET_BITS / 2))
@@ -44,7 +44,9 @@ _OTHER = re.compile(r"[\W\d_]+")
 def letters(text: str | None) -> bytes:
     """Lower-cased words separated and enclosed by one space; empty if the text has no letter."""
     body = _OTHER.sub(" ", text.lower()).strip() if text else ""
-    return f" {body} ".encode("utf-8", "replace") if body else b""
+    if not any(map(str.isalpha, body)):  # such as a fraction, which counts as part of a word
+        return b""
+    return f" {body} ".encode("utf-8", "replace")
 
 
 def subword_shares(body: bytes) -> np.ndarray:
@@ -94,10 +96,10 @@ def labelled_sample(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) ->
     only the share vectors, of fixed size and compressed, come back.
     """
     labelled = docs.where("lang IS NOT NULL")
-    found = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    found = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()  # one row per language
     if not found:
         return [], np.zeros((0, 1 << BUCKET_BITS), "<f2")
-    per_language = min(per_language, SAMPLE_ROWS // len(found))
+    per_language = min(per_language, max(SAMPLE_ROWS // len(found), LEAST_PER_LANGUAGE))
     rates = F.create_map(*[F.lit(x) for lang, count in found for x in (lang, min(1.0, per_language / count))])
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("language sample")), 11) / float(1 << 53)
     drawn = labelled.where(draw < F.coalesce(rates[F.col("lang")], F.lit(0.0))).select("lang", "text", draw.alias("draw"))

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from corazon.llm.language_id import keep_identified, language_of, letters, subword_shares, train
+from corazon.llm.language_id import keep_identified, labelled_sample, language_of, letters, subword_shares, train
 from corazon.llm.jobs import document_languages
 
 PIECES = {"north": ["thra", "shel", "wick"], "south": ["oua", "eira", "zinho"], "east": ["ски", "ова", "жен"]}
@@ -46,3 +46,12 @@ def test_long_texts_are_hashed_whole():
 def test_without_labels_everything_is_undetermined(spark, labelled):
     model = train(labelled.limit(0))
     assert {r[0] for r in labelled.select(language_of(labelled, model)["lang"]).collect()} == {"und"}
+
+
+def test_every_language_is_learned(spark):
+    rows = spark.range(210 * 3).selectExpr("id AS doc_id", "concat('lang', id % 210) AS lang", "concat('word ', id) AS text")
+    assert len(set(labelled_sample(rows)[0])) == 210
+
+
+def test_fractions_and_numbers_are_no_letters():
+    assert [letters(text) for text in ("½ ² ①", "٣ 12", "_", "½ a")] == [b"", b"", b"", " ½ a ".encode()]
