@@ -14,11 +14,11 @@ from collections.abc import Iterator
 from functools import cached_property
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: How the published rank files split text before merging byte pairs.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from corazon.llm.byte_pairs import byte_pair_encoding, encode
 
 GROUPS = ["source", "lang", "tokenizer"]
 TOTALS = "source string, lang string, tokenizer string, documents long, tokens long"
@@ -37,13 +37,11 @@ class RankFile:
 
     @cached_property
     def encoding(self):
-        import tiktoken
-
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.lines.splitlines())}
-        return tiktoken.Encoding(self.version, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        return byte_pair_encoding(self.version, ranks)
 
     def count(self, text: str | None) -> int:
-        return len(self.encoding.encode_ordinary(text)) if text else 0
+        return len(encode(self.encoding, text)) if text else 0
 
 
 def batch_totals(changes: DataFrame, tokenizer: RankFile) -> DataFrame:
@@ -73,7 +71,12 @@ def commit_batch(changes: DataFrame, tokenizer: RankFile, root: str, batch: int)
 def token_totals(spark: SparkSession, root: str) -> DataFrame:
     """Current totals over all committed batches: ``source, lang, tokenizer, documents, tokens``.
 
-    Groups whose documents have all been deleted are left out.
+    Groups whose documents have all been deleted are left out. Before the first batch there are none.
     """
-    rows = spark.read.schema(TOTALS).parquet(f"{root}/*/*")
+    try:
+        rows = spark.read.schema(TOTALS).parquet(f"{root}/*/*")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        rows = spark.createDataFrame([], TOTALS)
     return rows.groupBy(*GROUPS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).where("documents != 0 OR tokens != 0")

@@ -34,3 +34,8 @@ def test_totals_follow_inserts_deletes_and_revisions(spark, scratch, tokenizer):
 def test_an_empty_batch_adds_nothing(spark, scratch, tokenizer):
     commit_batch(spark.createDataFrame([], f"before {IMAGE}, after {IMAGE}"), tokenizer, f"{scratch}/empty", 0)
     assert token_totals(spark, f"{scratch}/empty").count() == 0
+
+
+def test_no_batches_yet_and_a_very_long_run_of_blanks(spark, scratch, tokenizer):
+    assert token_totals(spark, f"{scratch}/nothing").count() == 0
+    assert tokenizer.count("a" + " " * 2_000_000 + "b") == tokenizer.count("a" + " " * 1_000 + "b") + 1_999_000
