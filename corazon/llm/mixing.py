@@ -19,6 +19,9 @@ MAX_REPEATS = 3
 WORD = r"[^\x20\x09-\x0D]+"
 #: Seeds tried per source; the one whose draw comes closest to the target is used.
 SEEDS = 32
+#: Documents up to which a source tries ``MORE_SEEDS`` further ones, as few documents seldom add up well.
+FEW_DOCUMENTS = 200
+MORE_SEEDS = 480
 
 
 def word_count(text: str | Column) -> Column:
@@ -69,10 +72,16 @@ def source_rates(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repea
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rates = written(targets.withColumn("rate", rate), "source-rates")
     drawn = _by_source(sizes, rates).groupBy("source").agg(
-        *[F.sum(F.col("size") * _copies(F.col("rate"), F.lit(n))).alias(f"taken{n}") for n in range(SEEDS)], F.first("target").alias("target")
+        *[F.sum(F.col("size") * _copies(F.col("rate"), F.lit(n))).alias(f"taken{n}") for n in range(SEEDS)], F.first("target").alias("target"), F.count("*").alias("documents")
     )
     misses = F.array(*[F.struct(F.abs(F.col(f"taken{n}") - F.col("target")).alias("miss"), F.lit(n).alias("seed")) for n in range(SEEDS)])
-    seeds = written(drawn.select(F.col("source").alias("name"), F.array_min(misses)["seed"].alias("seed")), "source-seeds")
+    drawn = written(drawn.select("source", "documents", F.array_min(misses).alias("best")), "source-seeds")
+    few = drawn.where(F.col("documents") <= FEW_DOCUMENTS).select("source").join(rates.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).drop("name")
+    tried = _by_source(sizes, few).withColumn("seed", F.explode(F.sequence(F.lit(SEEDS), F.lit(SEEDS + MORE_SEEDS - 1))))
+    taken = tried.groupBy("source", "seed").agg(F.sum(F.col("size") * _copies(F.col("rate"), F.col("seed"))).alias("taken"), F.first("target").alias("target"))
+    more = taken.select("source", F.struct(F.abs(F.col("taken") - F.col("target")).alias("miss"), "seed").alias("best"))
+    seeds = drawn.select("source", "best").unionByName(more).groupBy(F.col("source").alias("name")).agg(F.min("best")["seed"].alias("seed"))
+    seeds = written(seeds, "best-seeds")
     return written(rates.join(seeds, F.col("source").eqNullSafe(F.col("name"))).drop("name"), "source-draws")
 
 

@@ -49,3 +49,13 @@ def test_mix_comes_near_its_targets(spark):
 def test_empty_table(spark):
     docs = documents(spark, ["a"]).limit(0)
     assert mix_plan(docs).count() == 0 and mixed_documents(docs).count() == 0
+
+
+def test_sources_of_few_documents_come_near_their_targets(spark):
+    texts = ["w " * (50 + 37 * (n * 7919 % 23)) for n in range(60)]
+    docs = spark.createDataFrame([(n, t, f"s{n % 6}") for n, t in enumerate(texts)], "doc_id long, text string, source string")
+    taken, target = Counter(), {}
+    for row in mix_plan(docs).join(docs, "doc_id").collect():
+        taken[row.source] += row["size"] * row.copies
+        target[row.source] = row.target
+    assert all(abs(taken[s] - target[s]) <= 0.05 * target[s] for s in target)
