@@ -26,8 +26,9 @@ def prefix_hashes(conversations: DataFrame) -> DataFrame:
     body = F.sha2(F.coalesce(F.concat(F.lit("t"), "text"), F.lit("")).cast("binary"), 256)
     placed = turns.select("conv_id", "turn", "role", body.alias("body")).withColumn("place", F.row_number().over(order))
     so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    one = F.xxhash64(F.lit(1), "place", F.coalesce("role", F.lit("")), "body")
-    two = F.xxhash64(F.lit(2), "body", F.coalesce("role", F.lit("")), "place")
+    role = F.coalesce(F.concat(F.lit("r"), "role"), F.lit(""))  # NULL is rendered unlike an empty role
+    one = F.xxhash64(F.lit(1), "place", role, "body")
+    two = F.xxhash64(F.lit(2), "body", role, "place")
     return placed.select("conv_id", "place", F.bit_xor(one).over(so_far).alias("one"), F.bit_xor(two).over(so_far).alias("two"))
 
 

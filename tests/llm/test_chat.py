@@ -33,3 +33,8 @@ def test_no_python_and_no_rows(spark):
     chats = format_chats(spark.createDataFrame([], SCHEMA))
     assert chats.count() == 0
     assert not re.search("Python|Pandas|InArrow", chats._jdf.queryExecution().toString())
+
+
+def test_a_missing_role_is_not_an_empty_one(spark):
+    rows = [(1, 1, None, "hi"), (2, 1, "", "hi")]
+    assert format_chats(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).count() == 2
