@@ -69,7 +69,7 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     warc.normalise(spark, f"{folder}/monolithic", f"{folder}/seekable")
 
     def number(name: str) -> Column:
-        return F.regexp_extract(name, r"<urn:page:(-?\d+)>", 1).cast("long")
+        return F.regexp_extract(name, r"<urn:page:(-?\d+)>", 1).try_cast("long")
 
     return warc.read_records(spark, f"{folder}/seekable").select(
         number("record_id").alias("page_id"),

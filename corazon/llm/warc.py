@@ -26,7 +26,11 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corazon.llm.workspace import written
+
 VERSION = b"WARC/1."
+#: Joins pages without an id; one that has this very id has its own payload to tell it apart.
+NO_ID = -(1 << 63)
 RECORD_END = b"\r\n\r\n"
 #: Bytes of records handed back from a task at once.
 BATCH_BYTES = 16 << 20
@@ -51,20 +55,24 @@ def page_records(pages: DataFrame, smallest_revisit: int = 0) -> DataFrame:
 
     Of pages with equal payloads of at least ``smallest_revisit`` bytes, the one with the largest
     ``page_id`` is a ``response`` record; the others become ``revisit`` records without a body that
-    refer to it. NULL html is an empty payload.
+    refer to it. NULL html is an empty payload. A page without an id is called ``null`` and never referred
+    to. Rows that repeat an id with another payload are records of their own.
     """
     body = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), body.alias("html"), F.octet_length(body).alias("size"), F.sha1(body.cast("binary")).alias("sha1"))
     copies = pages.where(F.col("size") >= smallest_revisit).select("page_id", "sha1")
-    newest = copies.groupBy("sha1").agg(F.max("page_id").alias("original"), F.count("*").alias("rows")).where("rows > 1").drop("rows")
-    revisits = copies.join(newest, "sha1").where("page_id != original").select("page_id", "original").distinct()
-    pages = pages.join(revisits, "page_id", "left")
+    newest = copies.groupBy("sha1").agg(F.max("page_id").alias("original"), F.count("*").alias("rows")).where("rows > 1 AND original IS NOT NULL")
+    # Written first, so that the join has two plain inputs and a payload of very many pages can be split.
+    newest = written(newest.drop("rows"), "newest-copies")
+    revisits = copies.join(newest, "sha1").where("NOT (page_id <=> original)").distinct()
+    revisits = revisits.select(F.coalesce("page_id", F.lit(NO_ID)).alias("__id"), F.col("sha1").alias("__sha1"), "original")
+    pages = pages.join(revisits, (F.coalesce("page_id", F.lit(NO_ID)) == F.col("__id")) & (F.col("sha1") == F.col("__sha1")), "left")
     again = F.col("original").isNotNull()
     # A line break in a URL would end its header line.
     uri = F.regexp_replace("url", r"[\r\n]+", "")
     headers = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(again, "revisit").otherwise("response"),
-        F.lit("\r\nWARC-Record-ID: <urn:page:"), F.col("page_id").cast("string"),
+        F.lit("\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("null")),
         F.lit(">\r\nWARC-Target-URI: "), uri,
         F.lit("\r\nWARC-Payload-Digest: sha1:"), _base32(F.col("html").cast("binary")),
         F.lit("\r\nWARC-Payload-Length: "), F.col("size").cast("string"),

@@ -48,3 +48,15 @@ def test_no_pages(spark, scratch):
     warc.write_monolithic(warc.page_records(spark.createDataFrame([], SCHEMA)), f"{scratch}/none")
     assert warc.normalise(spark, f"{scratch}/none", f"file://{scratch}/nothing") == 0
     assert warc.read_records(spark, f"file://{scratch}/nothing").count() == 0
+
+
+def test_pages_with_repeated_or_missing_ids_keep_their_payloads(spark, scratch):
+    pages = [(1, "a"), (1, "b"), (2, "a"), (None, "c"), (None, "a"), (3, "d"), (None, "e"), (None, "e")]
+    rows = spark.createDataFrame([(n, "u", text) for n, text in pages], "page_id long, url string, html string")
+    warc.write_monolithic(warc.page_records(rows), f"{scratch}/one")
+    warc.normalise(spark, f"{scratch}/one", f"file://{scratch}/members")
+    found = [(r.record_id, r.record_type, r.refers_to, r.payload_digest) for r in warc.read_records(spark, f"file://{scratch}/members").collect()]
+    ids = {n: f"<urn:page:{'null' if n is None else n}>" for n, _ in pages}
+    revisits = {(1, "a"), (None, "a")}
+    expected = [(ids[n], "revisit" if (n, t) in revisits else "response", ids[2] if (n, t) in revisits else None, warc.payload_digest(t.encode())) for n, t in pages]
+    assert sorted(found, key=str) == sorted(expected, key=str)
