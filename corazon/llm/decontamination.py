@@ -27,6 +27,10 @@ MIN_WORDS = 10
 MASKS = ((0, 1, 2, 5, 6), (0, 1, 3, 4, 8), (0, 2, 3, 6, 7), (0, 1, 4, 5, 7), (0, 1, 3, 6, 7))
 #: The same for items of fewer than ``MIN_WORDS`` words, of which one can change.
 SHORT_MASKS = ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))
+#: Items below this many words are found only where they fill a whole line, as ordinary text has such phrases.
+PHRASE_WORDS = 4
+#: Seed hits laid out at once.
+HITS_AT_ONCE = 1 << 20
 #: UTF-8 bytes of test items held in memory at once, beyond the last item of a block.
 BLOCK_BYTES = 8 << 20
 
@@ -75,6 +79,11 @@ class BenchmarkIndex:
     def __init__(self, items: list[tuple[int, str | None]]):
         self.ids = [item for item, _ in items]
         texts = [words_of(text) for _, text in items]
+        #: Items of few words by their words.
+        self.phrases: dict[tuple[str, ...], list[int]] = {}
+        for item, words in zip(self.ids, texts):
+            if 0 < len(words) < PHRASE_WORDS:
+                self.phrases.setdefault(tuple(words), []).append(item)
         self.vocabulary = {word: n for n, word in enumerate(sorted({w for words in texts for w in words}), 1)}
         self.texts = [self._numbers(words) for words in texts]
         kinds = [len(words) < MIN_WORDS for words in self.texts]
@@ -107,23 +116,48 @@ class BenchmarkIndex:
     def overlaps(self, text: str | None) -> list[tuple[int, int, int, int]]:
         """``(item_id, first word, words, agreeing words)`` for every test item found in a text."""
         words = self._numbers(words_of(text))
-        diagonals = set()
-        for seeds, starts in (found for short in self.kinds for found in self._seeds(words, short)):
-            low, high = np.searchsorted(self.seeds, seeds, "left"), np.searchsorted(self.seeds, seeds, "right")
-            for hit in np.flatnonzero(high > low):
-                for item, at in self.places[low[hit] : high[hit]]:
-                    diagonals.add((int(item), int(starts[hit]) - int(at)))
         best: dict[int, tuple[int, int, int]] = {}
-        for item, offset in diagonals:
+        stretches: dict[bytes, tuple[int, int]] = {}  # repeated words give the same comparison again and again
+        for item, offset in self._diagonals(words):
             own = self.texts[item]
             first, last = max(0, -offset), min(len(own), len(words) - offset)
             equal, least = own[first:last] == words[first + offset : last + offset], min(MIN_WORDS, len(own))
             if equal.sum() < least * MIN_SHARE:
                 continue
-            start, end = best_stretch(equal, least)
+            pattern = equal.tobytes()
+            if pattern not in stretches:
+                stretches[pattern] = best_stretch(equal, least)
+            start, end = stretches[pattern]
             if end > start:
                 best[item] = max(best.get(item, (0, 0, 0)), (int(equal[start:end].sum()), -(first + offset + start), end - start))
-        return [(self.ids[item], -at, size, agreed) for item, (agreed, at, size) in sorted(best.items())]
+        found = [(self.ids[item], -at, size, agreed) for item, (agreed, at, size) in sorted(best.items())]
+        return found + self._whole_lines(text) if self.phrases and text else found
+
+    def _diagonals(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Each item that shares a seed with a text, and how far it is shifted against it, once."""
+        found = []  # item and shift as one number
+        for seeds, starts in (found for short in self.kinds for found in self._seeds(words, short)):
+            low, high = np.searchsorted(self.seeds, seeds, "left"), np.searchsorted(self.seeds, seeds, "right")
+            hits = np.flatnonzero(high > low)
+            times = (high - low)[hits]
+            for part in np.split(hits, np.flatnonzero(np.diff(times.cumsum() // HITS_AT_ONCE)) + 1):
+                times = (high - low)[part]  # the same hash may stand at several places of the items
+                places = self.places[np.arange(times.sum()) + np.repeat(low[part] - times.cumsum() + times, times)]
+                if len(places):
+                    found.append(np.unique((places[:, 0] << 40) + np.repeat(starts[part], times) - places[:, 1] + (1 << 39)))
+        if found:
+            for both in np.unique(np.concatenate(found)).tolist():
+                yield both >> 40, (both & ((1 << 40) - 1)) - (1 << 39)
+
+    def _whole_lines(self, text: str) -> list[tuple[int, int, int, int]]:
+        """Items of few words that are all there is on a line, each at its first such line."""
+        found, at = {}, 0
+        for line in text.split("\n"):
+            words = words_of(line)
+            for item in self.phrases.get(tuple(words), ()):
+                found.setdefault(item, (item, at, len(words), len(words)))
+            at += len(words)
+        return sorted(found.values())
 
 
 def benchmark_blocks(benchmark: DataFrame) -> Iterator[BenchmarkIndex]:
@@ -144,8 +178,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Words are lower-cased runs of letters and digits; in scripts without spaces every character is a
     word. An overlap has at least ``MIN_WORDS`` words (all of a shorter item) of which ``MIN_SHARE`` agree.
-    Items of fewer than four words are not looked for: ordinary text has such phrases without having
-    copied them. NULL and empty texts have no overlaps. Clean documents have no row.
+    Items of fewer than four words are reported only where they are a whole line: ordinary text has such
+    phrases without having copied them. NULL and empty texts have no overlaps. Clean documents have no row.
     """
     schema = "doc_id long, item_id long, first_word long, words long, agreeing_words long"
     found = docs.sparkSession.createDataFrame([], schema)

@@ -1,4 +1,5 @@
 import random
+import time
 from itertools import combinations
 
 from corazon.llm.decontamination import BenchmarkIndex, benchmark_overlaps, drop_contaminated
@@ -15,11 +16,12 @@ def test_finds_passages_with_substituted_words(spark):
             copy[at] = "swapped"
         planted[len(texts)] = n
         texts.append(" ".join(words(100 + n, 50, 3000) + ["Start,"] + copy + words(200 + n, 50, 3000)).replace(" w1", "   W1"))
-    texts += [" ".join(words(300 + n, 200, 3000)) for n in range(40)] + ["two words"]
+    texts += [" ".join(words(300 + n, 200, 3000)) for n in range(40)] + ["two words", "only two words here"]
+    planted[len(texts) - 2] = 100  # all there is on its line, unlike the next one
     docs = documents(spark, texts, extra=True)
     found = {(r.doc_id, r.item_id): r for r in benchmark_overlaps(docs, bench).collect()}
     assert set(found) == set(planted.items())
-    assert all(r.agreeing_words >= 0.8 * r.words and r.words >= len(items[item]) - 4 for (_, item), r in found.items())
+    assert all(r.agreeing_words >= 0.8 * r.words and (item == 100 or r.words >= len(items[item]) - 4) for (_, item), r in found.items())
     kept = drop_contaminated(docs, bench)
     assert sorted(r.doc_id for r in kept.collect()) == [n for n in range(len(texts)) if n not in planted]
     assert kept.columns == docs.columns
@@ -49,3 +51,16 @@ def test_empty_tables(spark):
     assert benchmark_overlaps(docs, bench).count() == 0
     assert drop_contaminated(docs, bench).count() == 1
     assert benchmark_overlaps(docs.limit(0), spark.createDataFrame([(1, "a b c d e f g h i j k l")], "item_id long, text string")).count() == 0
+
+
+def test_short_items_count_as_whole_lines_only():
+    index = BenchmarkIndex([(1, "Yes."), (2, "the answer is"), (3, "---")])
+    assert index.overlaps("One line\nThe answer: is\n\nyes\nyes") == [(1, 5, 1, 1), (2, 2, 3, 3)]
+    assert index.overlaps("the answer is yes") == [] == index.overlaps("---")
+
+
+def test_many_repeated_words_take_a_moment():
+    index = BenchmarkIndex([(1, "zero " * 40), (2, "zero one " * 20)])
+    begin = time.process_time()
+    assert [hit[0] for hit in index.overlaps("zero " * 50_000)] == [1]
+    assert time.process_time() - begin < 20
