@@ -53,6 +53,7 @@ def life_expectancy_gain(deaths: DataFrame, population: DataFrame, years: tuple[
     )
     people = (
         population.where(F.col("CLAVE_ENT").between(*STATE_RANGE) & F.col("SEXO").isin(MEN, WOMEN) & F.col("ANO").between(*years))
+        .where("EDAD IS NOT NULL")
         .groupBy(F.col("ANO").alias("ANIO"), "SEXO", F.least("EDAD", F.lit(LAST_AGE)).alias("age"))
         .agg(F.sum("POBLACION").alias("people"))
     )
