@@ -149,8 +149,10 @@ def disclosing_terms(docs: DataFrame, near: DataFrame, threshold: float = DISCLO
     together = together.groupBy("entity", "form").agg(F.count("*").alias("evidence"), F.sum("times").alias("together"))
     together = written(together.where(F.col("evidence") >= evidence), "terms-beside-entities")
     wanted = written(together.select("form").distinct(), "judged-terms")
-    words = docs.select(F.explode(F.regexp_extract_all("text", F.lit(TERM), F.lit(0))).alias("term")).select(forms)
-    everywhere = written(words.join(bounded_broadcast(wanted, wanted.count()), "form").groupBy("form").agg(F.count("*").alias("everywhere")), "term-counts")
+    # Counted before the join, so that it sees each term once and not at every place.
+    words = docs.select(F.explode(F.regexp_extract_all("text", F.lit(TERM), F.lit(0))).alias("term")).groupBy("term").agg(F.count("*").alias("places"))
+    judged_words = words.select(forms, "places").join(bounded_broadcast(wanted, wanted.count()), "form")
+    everywhere = written(judged_words.groupBy("form").agg(F.sum("places").alias("everywhere")), "term-counts")
     entity_counts = written(near.groupBy("entity").agg(F.count("*").alias("occurrences")), "entity-counts")
     chance = F.least(F.lit(1.0), F.col("occurrences") * (2.0 * REACH / max(size, 1)))
     given = F.least(F.lit(1.0), F.col("together") / F.col("everywhere"))
