@@ -139,6 +139,8 @@ class BenchmarkIndex:
         for seeds, starts in (found for short in self.kinds for found in self._seeds(words, short)):
             low, high = np.searchsorted(self.seeds, seeds, "left"), np.searchsorted(self.seeds, seeds, "right")
             hits = np.flatnonzero(high > low)
+            if not len(hits):
+                continue
             times = (high - low)[hits]
             for part in np.split(hits, np.flatnonzero(np.diff(times.cumsum() // HITS_AT_ONCE)) + 1):
                 times = (high - low)[part]  # the same hash may stand at several places of the items
