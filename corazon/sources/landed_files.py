@@ -9,11 +9,14 @@ with different headers.
 
 from __future__ import annotations
 
+import io
 import re
 from collections import defaultdict
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Sequence
+from urllib.parse import quote
 
+import pandas as pd
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +27,6 @@ from corazon.sources.tables import DISCHARGE_FIELDS, SNAPSHOT, SOURCE
 DISCHARGE_FILE_MARK = "egreso"
 PIPE = "|"
 COMMA = ","
-#: Files whose first lines are read at the same time.
-FILES_AT_ONCE = 16
 
 
 def _file_path() -> Column:
@@ -70,15 +71,23 @@ def source_and_snapshot(path: Column) -> tuple[Column, Column]:
     return source.alias(SOURCE), date.alias(SNAPSHOT)
 
 
+def _first_line(path: str) -> str | None:
+    """First line of a file without its break, None if the file is empty. Only its beginning is read."""
+    # A path with a scheme is taken as percent-encoded, one without as it is.
+    store, place = fs.FileSystem.from_uri(quote(path, safe="/:") if re.match(r"\w+:/", path) else path)
+    with io.TextIOWrapper(store.open_input_stream(place), "utf-8-sig", errors="replace") as text:
+        return text.readline().removesuffix("\n") if store.get_file_info(place).size else None
+
+
 def first_lines(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
-    """First line of each file that has one. Spark stops reading a file there, whatever its size."""
+    """First line of each file that has one, read by one job however many files there are."""
 
-    def first_line(path: str) -> str | None:
-        row = spark.read.text(_literal(path)).first()
-        return row and row["value"]
+    def opened(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(line=batch["path"].map(_first_line))
 
-    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
-        return {path: line for path, line in zip(paths, pool.map(first_line, paths)) if line is not None}
+    files = spark.createDataFrame([(path,) for path in paths], "path string")
+    return dict(files.mapInPandas(opened, "path string, line string").where("line IS NOT NULL").collect())  # one header per file
 
 
 def _header_columns(first_line: str) -> list[Column]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corazon.operators import bounded_broadcast
-from corazon.sources.snapshots import MergedTable, newest_row_per_key
+from corazon.sources.snapshots import MergedTable, newest_row_per_key, with_folder_names, with_source_names
 from corazon.sources.tables import DISCHARGE_FIELDS, SNAPSHOT, SOURCE
 
 FROM, UNTIL = "DESDE", "HASTA"
@@ -42,7 +42,7 @@ def add_snapshots(table: MergedTable, rows: DataFrame) -> DataFrame:
     lowest. Snapshots go in by date: one no newer than the last change in its source's history is
     ignored, so adding a snapshot again changes nothing.
     """
-    rows = newest_row_per_key(rows.select(*RECORD, SNAPSHOT, *VALUES), (*RECORD, SNAPSHOT), VALUES).withColumn(FROM, F.col(SNAPSHOT))
+    rows = newest_row_per_key(with_folder_names(rows).select(*RECORD, SNAPSHOT, *VALUES), (*RECORD, SNAPSHOT), VALUES).withColumn(FROM, F.col(SNAPSHOT))
     stored = table.read(rows.select(*RECORD, FROM, F.col(FROM).alias(UNTIL), *VALUES).schema)
     arrived = rows.select(SOURCE).distinct()
     stored = stored.join(bounded_broadcast(arrived, arrived.count()), SOURCE, "left_semi")
@@ -51,7 +51,7 @@ def add_snapshots(table: MergedTable, rows: DataFrame) -> DataFrame:
     newer = rows.join(last, SOURCE, "left").where(F.col("__last").isNull() | (F.col(SNAPSHOT) > F.col("__last"))).drop("__last")
     still_open = stored.where(F.col(UNTIL).isNull()).join(last, SOURCE).withColumn(SNAPSHOT, F.col("__last"))
     changed = _versions(newer.unionByName(still_open.select(*newer.columns)))
-    return table.replace_sources(stored.where(F.col(UNTIL).isNotNull()).unionByName(changed))
+    return with_source_names(table.replace_sources(stored.where(F.col(UNTIL).isNotNull()).unionByName(changed)))
 
 
 def as_known_on(history: DataFrame, day: dt.date) -> DataFrame:

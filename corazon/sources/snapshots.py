@@ -19,6 +19,18 @@ from corazon.sources.tables import LANDED_DISCHARGE_COLUMNS, SNAPSHOT, SOURCE
 
 VERSION = "version"
 COPY = "copy"
+#: Names of the folders for an empty and a missing source. Spark has one folder for both and reads it as NULL.
+EMPTY_SOURCE, NO_SOURCE = "(empty)", "(none)"
+
+
+def with_folder_names(rows: DataFrame) -> DataFrame:
+    """Rows whose source is never empty or NULL, so that it can name a folder and be joined on."""
+    return rows.withColumn(SOURCE, F.when(F.col(SOURCE) == "", EMPTY_SOURCE).otherwise(F.coalesce(SOURCE, F.lit(NO_SOURCE))))
+
+
+def with_source_names(rows: DataFrame) -> DataFrame:
+    """Undo ``with_folder_names``."""
+    return rows.withColumn(SOURCE, F.when(F.col(SOURCE) == EMPTY_SOURCE, "").when(F.col(SOURCE) != NO_SOURCE, F.col(SOURCE)))
 
 
 def land_snapshot(rows: DataFrame, path: str, replace_all: bool = False) -> None:
@@ -27,13 +39,13 @@ def land_snapshot(rows: DataFrame, path: str, replace_all: bool = False) -> None
     Only the partitions present in ``rows`` are replaced, so a same-day rerun overwrites its own
     snapshot and leaves every other one as it was.
     """
-    write_partitioned(rows, path, [SOURCE, SNAPSHOT], replace_all=replace_all)
+    write_partitioned(with_folder_names(rows), path, [SOURCE, SNAPSHOT], replace_all=replace_all)
 
 
 def read_bronze(spark: SparkSession, path: str, columns: Sequence[str] = LANDED_DISCHARGE_COLUMNS) -> DataFrame:
     # The schema is given because Spark would otherwise read a source named 0123 as a number.
     schema = ", ".join(f"`{c}` {'date' if c == SNAPSHOT else 'string'}" for c in columns)
-    return spark.read.schema(schema).option("basePath", path).parquet(path).select(*columns)
+    return with_source_names(spark.read.schema(schema).option("basePath", path).parquet(path)).select(*columns)
 
 
 def newest_row_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -60,6 +72,8 @@ def merge_snapshot(current: DataFrame, snapshot: DataFrame, keys: Sequence[str],
 class MergedTable:
     """A Parquet table kept per source in two alternating copies; readers see each source's newer one.
 
+    Sources go in and come out as ``with_folder_names`` gives them.
+
     A merge writes only the sources that arrived, each over its older copy. So it never overwrites files
     it is reading, and storage doesn't grow with the number of merges.
     """
@@ -102,7 +116,8 @@ def merge_snapshots_into(table: MergedTable, rows: DataFrame, keys: Sequence[str
     holds it; ranking rows by snapshot date first gives that result in a single merge, however many
     snapshots arrive. Merging a snapshot again changes nothing.
     """
+    rows = with_folder_names(rows)
     arrived = rows.select(SOURCE).distinct()
     arrived = bounded_broadcast(arrived, arrived.count())
     current = table.read(rows.schema).join(arrived, SOURCE, "left_semi")
-    return table.replace_sources(merge_snapshot(current, rows, keys, (SNAPSHOT, *order)))
+    return with_source_names(table.replace_sources(merge_snapshot(current, rows, keys, (SNAPSHOT, *order))))

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from corazon.sources.landed_files import describe_files, discharge_file_headers, read_discharge_files, schema_drift
+from corazon.sources.landed_files import describe_files, discharge_file_headers, first_lines, read_discharge_files, schema_drift
 
 # Made-up discharge files for the test: layouts differ in delimiter, header case, column order,
 # missing and extra columns; one holds only a header and two are not discharge files.
@@ -148,3 +148,18 @@ def test_workbooks_are_refused(spark, scratch):
         read_discharge_files(spark, scratch)
     with pytest.raises(ValueError, match="workbooks"):
         read_deaths_csv(spark, os.path.join(scratch, "deaths.xls"))
+
+
+def test_headers_of_many_files_take_one_job(spark, scratch):
+    for n in range(40):
+        with open(os.path.join(scratch, f"egresos {n}%20.csv"), "wb") as file:
+            file.write(b"" if n == 0 else b"\n1,2" if n == 1 else f"\ufeffID,A\u00d1O{n}\r\n1,2\r\n".encode())
+    paths = [os.path.join(scratch, name) for name in os.listdir(scratch)]
+    context = spark.sparkContext
+    context.setJobGroup("headers", "first lines")
+    lines = first_lines(spark, [f"file:{path}" for path in paths])
+    assert len(context.statusTracker().getJobIdsForGroup("headers")) == 1
+    context.setLocalProperty("spark.jobGroup.id", None)
+    names = {path.rsplit("/", 1)[-1]: line for path, line in lines.items()}
+    assert names == {"egresos 1%20.csv": ""} | {f"egresos {n}%20.csv": f"ID,A\u00d1O{n}" for n in range(2, 40)}
+    assert first_lines(spark, paths[:3]).keys() <= set(paths) and first_lines(spark, []) == {}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from corazon.jobs import files, silver
 from corazon.sources import snapshots
+from corazon.sources.record_history import add_snapshots
 from corazon.sources.tables import LANDED_DISCHARGE_COLUMNS
 from tests.compare import rows_of_spark
 
@@ -88,3 +89,19 @@ def test_a_merge_rewrites_only_the_sources_that_arrived(spark, scratch):
         assert merge("b", day) == {"a": "v1", "b": f"v{day}"}
     assert sorted(os.listdir(os.path.join(path, "FUENTE=a", "copy=1"))) == untouched
     assert sorted(os.listdir(os.path.join(path, "FUENTE=b"))) == ["copy=0", "copy=1"]
+
+
+def test_empty_and_missing_sources_stay_apart(spark, scratch):
+    columns = ", ".join(f"{c} {'date' if c == 'FECHA_CORTE' else 'string'}" for c in LANDED_DISCHARGE_COLUMNS)
+    day = pd.Timestamp("2026-01-15").date()
+    rows = spark.createDataFrame(
+        [tuple({"FUENTE": source, "FECHA_CORTE": day, "ID": "1"}.get(c) for c in LANDED_DISCHARGE_COLUMNS) for source in ("", None, "a")], columns
+    )
+    for _ in range(2):
+        snapshots.land_snapshot(rows, os.path.join(scratch, "bronze"))
+    assert rows_of_spark(snapshots.read_bronze(spark, os.path.join(scratch, "bronze"))) == rows_of_spark(rows)
+    table, history = (snapshots.MergedTable(spark, os.path.join(scratch, name)) for name in ("merged", "history"))
+    for _ in range(2):
+        merged = snapshots.merge_snapshots_into(table, rows, files.UPSERT_KEYS, files.UPSERT_ORDER)
+        assert rows_of_spark(merged.select(*rows.columns)) == rows_of_spark(rows)
+        assert {r["FUENTE"] for r in add_snapshots(history, rows).collect()} == {"", None, "a"}
