@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from corazon.jobs._inputs import Inputs
 from corazon.operators import overwrite_table
+from corazon.plans import diagnosis_sequences as sequences
 from corazon.plans import hospital_networks, readmission_risk, stays
 from corazon.sources.tables import PATIENT_STAYS
 
@@ -42,6 +43,11 @@ def hospital_referral_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return hospital_networks.referral_ranking(transfers)
 
 
+def diagnosis_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diagnoses that at least one patient in a thousand has one after the other."""
+    return sequences.diagnosis_sequences(Inputs(spark, data_dir, "diagnosis_sequences").table(PATIENT_STAYS))
+
+
 def readmission_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the episodes that ended before 2024, save the model and score the later ones with it."""
     inputs = Inputs(spark, data_dir, "readmission_risk_scores")
