@@ -8,7 +8,6 @@ plain one are alike, and the newest of each source counts. Catalogs are the file
 
 from __future__ import annotations
 
-import io
 import uuid
 import zipfile
 from collections.abc import Iterator
@@ -20,20 +19,21 @@ from pyspark.sql import functions as F
 
 from corazon.sources.archives import CORRUPT, DAMAGE, MIN_ZIP_BYTES, NO_MEMBER, OK, PIECE_BYTES, TOO_SHORT, pick_member
 from corazon.sources.catalogs import CatalogFile
-from corazon.sources.landed_files import COMMA, PIPE, source_and_snapshot
+from corazon.sources.landed_files import COMMA, PIPE, source_and_snapshot, store_of
 from corazon.sources.tables import SNAPSHOT, SOURCE
 
 ARCHIVE_END = ".zip"
 REPORT = "RUTA string, MIEMBRO string, ESTADO string"
 
 
-def _unpack(content: bytes, name: str, store: fs.FileSystem, folder: str) -> tuple[str | None, str]:
+def _unpack(path: str, size: int, name: str, store: fs.FileSystem, folder: str) -> tuple[str | None, str]:
     """Write an archive's data member as ``folder/name``; the file appears only when it is whole."""
     member = None
-    if len(content) < MIN_ZIP_BYTES:
+    if size < MIN_ZIP_BYTES:
         return None, TOO_SHORT
+    source, place = store_of(path)
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        with source.open_input_file(place) as packed, zipfile.ZipFile(packed) as archive:
             member = pick_member(archive.namelist())
             if member is None:
                 return None, NO_MEMBER
@@ -50,7 +50,7 @@ def _unpack(content: bytes, name: str, store: fs.FileSystem, folder: str) -> tup
 def unpack_archives(spark: SparkSession, downloads: str, target: str) -> DataFrame:
     """Write the data member of each ``.zip`` under ``downloads`` into ``target``: ``RUTA, MIEMBRO, ESTADO`` per archive.
 
-    Archives are opened by the tasks that read them. One that is short, damaged or without a data member
+    Tasks read archives piece by piece where they lie, so one may be far larger than a task's memory. One that is short, damaged or without a data member
     gives no file, and its state says why. A repeated task replaces its own files with equal ones.
     """
     store, root = fs.FileSystem.from_uri(target)
@@ -59,12 +59,12 @@ def unpack_archives(spark: SparkSession, downloads: str, target: str) -> DataFra
     def unpacked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         disk, folder = fs.FileSystem.from_uri(target)
         for batch in batches:
-            rows = [(path, *_unpack(content, f"{name}.csv", disk, folder)) for path, name, content in zip(batch["path"], batch["name"], batch["content"])]
+            rows = [(path, *_unpack(path, size, f"{name}.csv", disk, folder)) for path, name, size in zip(batch["path"], batch["name"], batch["length"])]
             yield pd.DataFrame(rows, columns=["RUTA", "MIEMBRO", "ESTADO"])
 
     archives = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", f"*{ARCHIVE_END}").load(downloads)
     name = F.regexp_replace(F.substring_index("path", "/", -1), r"\.zip$", "")
-    return archives.select("path", name.alias("name"), "content").mapInPandas(unpacked, REPORT)
+    return archives.select("path", name.alias("name"), "length").mapInPandas(unpacked, REPORT)
 
 
 def newest_files(spark: SparkSession, folders: list[str]) -> dict[str, str]:

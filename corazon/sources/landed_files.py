@@ -71,10 +71,15 @@ def source_and_snapshot(path: Column) -> tuple[Column, Column]:
     return source.alias(SOURCE), date.alias(SNAPSHOT)
 
 
+def store_of(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path that Spark listed, and the path in it."""
+    # A path with a scheme is taken as percent-encoded, one without as it is.
+    return fs.FileSystem.from_uri(quote(path, safe="/:") if re.match(r"\w+:/", path) else path)
+
+
 def _first_line(path: str) -> str | None:
     """First line of a file without its break, None if the file is empty. Only its beginning is read."""
-    # A path with a scheme is taken as percent-encoded, one without as it is.
-    store, place = fs.FileSystem.from_uri(quote(path, safe="/:") if re.match(r"\w+:/", path) else path)
+    store, place = store_of(path)
     with io.TextIOWrapper(store.open_input_stream(place), "utf-8-sig", errors="replace") as text:
         return text.readline().removesuffix("\n") if store.get_file_info(place).size else None
 

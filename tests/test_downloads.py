@@ -22,6 +22,8 @@ def test_the_newest_usable_download_counts(spark, scratch):
         "egresos_2020_20260101.zip": ("egresos.csv", "OK"), "egresos_2020_20260301.zip": (None, "SIN_MIEMBRO_DE_DATOS"),
         "defunciones_20260501.zip": (None, "MENOR_A_22_BYTES"), "defunciones_20260601.zip": (None, "ZIP_INVALIDO"),
     }
+    plan = unpack_archives(spark, folder, target)._jdf.queryExecution().executedPlan().toString()
+    assert "length" in plan and "content" not in plan  # whole archives never enter a task's memory
     found = {source: os.path.basename(path) for source, path in newest_files(spark, [folder, target]).items()}
     assert found == {"egresos_2020": "egresos_2020_20260101.csv", "poblacion": "poblacion_20260201.csv"}
     catalogs = {c.name: (c.key, c.label, c.sep, c.encoding) for c in catalog_files(spark, folder)}
