@@ -35,6 +35,9 @@ from corazon.sources.catalogs import (
 )
 from corazon.sources.tables import LANDED_DISCHARGE_COLUMNS, SNAPSHOT, SOURCE
 
+# Most row hashes, of eight bytes each, that are shipped whole to every executor.
+MAX_HASHES = 2_000_000
+
 DEATHS_SUBJECT = "DEFUNCIONES"
 DISCHARGES_SUBJECT = "EGRESOS"
 
@@ -110,10 +113,16 @@ def unmatched_codes_report(death_records: DataFrame, discharge_records: DataFram
 
 
 def duplicate_record_report(rows: DataFrame) -> DataFrame:
-    """Rows occurring two or more times in identical form (NULL equal to NULL), with their count."""
+    """Rows occurring two or more times in identical form (NULL equal to NULL), with their count.
+
+    Hashes of rows are counted first, which takes a fraction of the memory of counting rows. Only rows
+    whose hash comes more than once are then compared in full.
+    """
     columns = [c for c in LANDED_DISCHARGE_COLUMNS if c in rows.columns]
-    counts = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("VECES"))
-    return counts.where(F.col("VECES") >= 2)
+    hashed = rows.select(*columns, F.xxhash64(*columns).alias("__hash"))
+    repeated = hashed.groupBy("__hash").count().where(F.col("count") > 1).select("__hash").checkpoint()
+    suspects = hashed.join(bounded_broadcast(repeated, repeated.count(), MAX_HASHES), "__hash", "left_semi")
+    return suspects.groupBy(*columns).agg(F.count(F.lit(1)).alias("VECES")).where(F.col("VECES") >= 2)
 
 
 def _weighted_count(cond):

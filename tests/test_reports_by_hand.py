@@ -79,3 +79,10 @@ def test_counts_over_time(spark):
     assert rows(top) == [("I10", 3, 1), ("I20", 1, 2), ("I21", 1, 2), ("I22", 1, 2)]
     conflicts = discharge_reports.discharge_date_conflicts(detail).select("ID", "TIPO")
     assert rows(conflicts) == [(10, "ORDEN"), (2, "DIAS"), (4, "DIAS")]
+
+
+def test_repeated_rows_are_counted_by_hash_first(spark):
+    found = landed(spark, *[{"ID": "1", "VEZ": None}] * 3, {"ID": "1", "VEZ": ""}, {"ID": "2"}, *[{"ID": "3", "FECHA_CORTE": OLD}] * 2, {"ID": "3"})
+    report = quality.duplicate_record_report(found)
+    assert rows(report.select("ID", "FECHA_CORTE", "VEZ", "VECES")) == [("1", NEW, None, 3), ("3", OLD, "1", 2)]
+    assert "LeftSemi" in report._jdf.queryExecution().executedPlan().toString()  # only repeated hashes are compared in full
