@@ -125,32 +125,26 @@ def duplicate_record_report(rows: DataFrame) -> DataFrame:
     return suspects.groupBy(*columns).agg(F.count(F.lit(1)).alias("VECES")).where(F.col("VECES") >= 2)
 
 
-def _weighted_count(cond):
-    """Rows meeting ``cond``, counting each collapsed distinct row as often as it occurred."""
-    return F.sum(F.when(cond, F.col("__n")).otherwise(0))
-
-
 def source_quality_report(rows: DataFrame) -> DataFrame:
     """Per source and snapshot: rows, heart-disease rows, unusable dates and states, repeats and
     the heart-disease rows the detail would accept.
 
-    Identical rows are collapsed first and weighted by their count, which also yields the number
-    of distinct rows for the repeat count.
+    Repeats come from ``duplicate_record_report``: all occurrences of a row but one.
     """
-    columns = [c for c in LANDED_DISCHARGE_COLUMNS if c in rows.columns]
-    distinct = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("__n"))
-    typed = typed_discharges(distinct)
+    typed = typed_discharges(rows)
     heart = starts_with_code("AFECPRIN")
     bad_state = ~F.coalesce(F.col("ENTIDAD").between(*STATE_RANGE), F.lit(False))
-    return typed.groupBy(SOURCE, SNAPSHOT).agg(
-        F.sum("__n").alias("FILAS"),
-        _weighted_count(heart).alias("FILAS_I"),
-        _weighted_count(F.col("EGRESO").isNull()).alias("EGRESO_INVALIDO"),
-        _weighted_count(bad_state).alias("ENTIDAD_INVALIDA"),
-        (F.sum("__n") - F.count(F.lit(1))).alias("REPETIDAS"),
-        _weighted_count(heart & F.coalesce(is_valid_discharge(), F.lit(False))).alias("ACEPTADAS"),
-    ).select(SOURCE, SNAPSHOT, *[F.col(c).cast("bigint").alias(c) for c in
-                                 ("FILAS", "FILAS_I", "EGRESO_INVALIDO", "ENTIDAD_INVALIDA", "REPETIDAS", "ACEPTADAS")])
+    counts = typed.groupBy(SOURCE, SNAPSHOT).agg(
+        F.count(F.lit(1)).alias("FILAS"),
+        F.count_if(heart).alias("FILAS_I"),
+        F.count_if(F.col("EGRESO").isNull()).alias("EGRESO_INVALIDO"),
+        F.count_if(bad_state).alias("ENTIDAD_INVALIDA"),
+        F.lit(0).cast("bigint").alias("REPETIDAS"),
+        F.count_if(heart & F.coalesce(is_valid_discharge(), F.lit(False))).alias("ACEPTADAS"),
+    )
+    repeats = duplicate_record_report(rows).groupBy(SOURCE, SNAPSHOT).agg(F.sum(F.col("VECES") - 1).alias("REPETIDAS"))
+    both = counts.unionByName(repeats, allowMissingColumns=True)
+    return both.groupBy(SOURCE, SNAPSHOT).agg(*[F.sum(c).alias(c) for c in counts.columns[2:]])
 
 
 def late_discharge_report(rows: DataFrame) -> DataFrame:

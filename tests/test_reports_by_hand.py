@@ -86,3 +86,10 @@ def test_repeated_rows_are_counted_by_hash_first(spark):
     report = quality.duplicate_record_report(found)
     assert rows(report.select("ID", "FECHA_CORTE", "VEZ", "VECES")) == [("1", NEW, None, 3), ("3", OLD, "1", 2)]
     assert "LeftSemi" in report._jdf.queryExecution().executedPlan().toString()  # only repeated hashes are compared in full
+
+
+def test_quality_counts_every_copy(spark):
+    report = quality.source_quality_report(landed(spark, *[{"ID": "1", "EGRESO": "?"}] * 3, {"ID": "2", "ENTIDAD": "40"}, {"ID": "3"}, {"ID": "4", "AFECPRIN": "A09", "FECHA_CORTE": OLD}))
+    assert rows(report) == [("egresos_2023", OLD, 1, 0, 0, 0, 0, 0), ("egresos_2023", NEW, 5, 5, 3, 1, 2, 1)]
+    # Whole rows are grouped for the repeats alone, after most of them are gone.
+    assert "LeftSemi" in report._jdf.queryExecution().executedPlan().toString()
