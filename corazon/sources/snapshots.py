@@ -37,9 +37,12 @@ def land_snapshot(rows: DataFrame, path: str, replace_all: bool = False) -> None
     """Write rows into the bronze table partitioned by source and snapshot date.
 
     Only the partitions present in ``rows`` are replaced, so a same-day rerun overwrites its own
-    snapshot and leaves every other one as it was.
+    snapshot and leaves every other one as it was. The writer sorts a task's rows by partition; rebalanced
+    rows keep that sort small, however much one task reads.
     """
-    write_partitioned(with_folder_names(rows), path, [SOURCE, SNAPSHOT], replace_all=replace_all)
+    # What one task read of a snapshot can only be split further by another key.
+    spread = with_folder_names(rows).withColumn("__part", F.pmod(F.xxhash64("ID"), F.lit(16)))
+    write_partitioned(spread.hint("rebalance", SOURCE, SNAPSHOT, "__part").drop("__part"), path, [SOURCE, SNAPSHOT], replace_all=replace_all)
 
 
 def read_bronze(spark: SparkSession, path: str, columns: Sequence[str] = LANDED_DISCHARGE_COLUMNS) -> DataFrame:

@@ -105,3 +105,14 @@ def test_empty_and_missing_sources_stay_apart(spark, scratch):
         merged = snapshots.merge_snapshots_into(table, rows, files.UPSERT_KEYS, files.UPSERT_ORDER)
         assert rows_of_spark(merged.select(*rows.columns)) == rows_of_spark(rows)
         assert {r["FUENTE"] for r in add_snapshots(history, rows).collect()} == {"", None, "a"}
+
+
+def test_a_large_snapshot_is_written_by_several_tasks(spark, small_dir, scratch):
+    rows = spark.read.parquet(os.path.join(small_dir, "egresos.parquet")).where("FUENTE = 'egresos_2024'").coalesce(1)  # all read by one task
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        snapshots.land_snapshot(rows, scratch, replace_all=True)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(spark.read.parquet(scratch).inputFiles()) > rows.select("FECHA_CORTE").distinct().count()
+    assert rows_of_spark(snapshots.read_bronze(spark, scratch)) == rows_of_spark(rows.select(*LANDED_DISCHARGE_COLUMNS))
