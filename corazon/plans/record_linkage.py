@@ -5,7 +5,7 @@ value, and how often the records of one person agree at all is learned from the
 rates and the links are estimated in turn, each from the other.
 
 Only pairs that agree on most groups of fields are compared. Every combination of groups is a key of
-its own, and a pair is taken up under the combination that it agrees on exactly, so it comes once.
+its own, and a pair found under several of them counts once.
 Under a key shared by very many records a link would be a guess. Such keys are left out, which also
 keeps unknown values, such as day 99, from pairing everyone with everyone.
 """
@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corazon.operators import bounded_broadcast
@@ -71,36 +71,41 @@ def _with_shares(records: DataFrame, others: DataFrame, fields: list[str]) -> Da
 def candidate_pairs(left: DataFrame, right: DataFrame, groups: tuple[tuple[str, ...], ...] = DEATH_GROUPS) -> DataFrame:
     """Pairs worth comparing: ``left_id, right_id, agree, rarity``.
 
-    ``agree`` has one 0 or 1 per field. ``rarity`` is the part of the evidence that does not depend on
+    Bit n of ``agree`` tells whether field n agrees. ``rarity`` is the part of the evidence that does not depend on
     agreement rates: how unlikely this pattern is between two records taken at random, as a logarithm.
     """
     fields = [field for group in groups for field in group]
-    one = _uncrowded(_keyed(_with_shares(left.withColumnRenamed("id", "left_id"), right, fields), groups))
-    two = _uncrowded(_keyed(right.select(F.col("id").alias("right_id"), *fields), groups))
-    two = two.select("right_id", F.col("key").alias("right_key"), *[F.col(field).alias(f"right_{field}") for field in fields])
+    # Each record has many keys, so only ids travel with them; the fields are joined to the pairs found.
+    one = _uncrowded(_keyed(left, groups)).select(F.col("id").alias("left_id"), "key")
+    two = _uncrowded(_keyed(right, groups)).select(F.col("id").alias("right_id"), "key")
+    # The files look small next to their keys, so Spark would send all keys of one to every executor.
+    found = one.join(two.hint("merge"), "key").select("left_id", "right_id").distinct()
+    found = found.join(left.select(F.col("id").alias("left_id"), *fields), "left_id")
+    found = found.join(right.select(F.col("id").alias("right_id"), *[F.col(field).alias(f"right_{field}") for field in fields]), "right_id")
     same = {field: F.col(field).eqNullSafe(F.col(f"right_{field}")) for field in fields}
-    exactly = F.lit(0)
-    for n, group in enumerate(groups):
-        together = same[group[0]]
-        for field in group[1:]:
-            together = together & same[field]
-        exactly = exactly + F.when(together, 1 << n).otherwise(0)
-    pairs = one.join(two, F.col("key") == F.col("right_key")).where(F.col("groups") == exactly)
+    together = [F.forall(F.array(*[same[field] for field in group]), lambda agrees: agrees).cast("int") for group in groups]
+    pairs = _with_shares(found.where(sum(together, F.lit(0)) >= AGREEING_GROUPS), right, fields)
     rarity = [-F.ln(F.when(same[field], F.col(f"share_{field}")).otherwise(1 - F.col(f"share_{field}"))) for field in fields]
-    return pairs.select("left_id", "right_id", F.array(*[same[field].cast("int") for field in fields]).alias("agree"), sum(rarity, F.lit(0.0)).alias("rarity"))
+    agree = [F.when(same[field], 1 << n).otherwise(0) for n, field in enumerate(fields)]
+    return pairs.select("left_id", "right_id", sum(agree, F.lit(0)).alias("agree"), sum(rarity, F.lit(0.0)).alias("rarity"))
 
 
-def _scored(pairs: DataFrame, rates: list[float], linked: float, others: int) -> DataFrame:
-    """``pairs`` with the probability that both records are one person's.
+def _scored(records: DataFrame, rates: list[float], linked: float, others: int) -> DataFrame:
+    """Each record's ``partners`` as pairs, with the probability that both records are one person's.
 
     A record's partners compete: at most one of them is right, or none with the chance ``1 - linked``.
     """
-    evidence = F.col("rarity")
-    for n, rate in enumerate(rates):
-        evidence = evidence + F.when(F.col("agree")[n] == 1, math.log(rate)).otherwise(math.log(1 - rate))
-    weight = F.exp(evidence) * (linked / max(others, 1))
-    of_record = Window.partitionBy("left_id")
-    return pairs.withColumn("__weight", weight).withColumn("probability", F.col("__weight") / (F.sum("__weight").over(of_record) + (1 - linked)))
+
+    def weight(partner: Column) -> Column:
+        evidence = partner["rarity"]
+        for n, rate in enumerate(rates):
+            evidence = evidence + F.when(F.getbit(partner["agree"], F.lit(n)) == 1, math.log(rate)).otherwise(math.log(1 - rate))
+        return F.exp(evidence) * (linked / max(others, 1))
+
+    weighed = records.select("left_id", "partners", F.transform("partners", weight).alias("weights"))
+    total = F.aggregate("weights", F.lit(0.0), lambda so_far, one: so_far + one) + (1 - linked)
+    pairs = weighed.select("left_id", total.alias("__total"), F.inline(F.arrays_zip("partners", "weights")))
+    return pairs.select("left_id", "partners.right_id", "partners.agree", (F.col("weights") / F.col("__total")).alias("probability"))
 
 
 def link_records(left: DataFrame, right: DataFrame, groups: tuple[tuple[str, ...], ...] = DEATH_GROUPS) -> DataFrame:
@@ -109,12 +114,14 @@ def link_records(left: DataFrame, right: DataFrame, groups: tuple[tuple[str, ...
     Both files have a unique ``id`` and the fields of ``groups``. No known pairs are needed.
     """
     fields = [field for group in groups for field in group]
-    pairs = candidate_pairs(left, right, groups).checkpoint()
+    partners = F.collect_list(F.struct("right_id", "agree", "rarity")).alias("partners")
+    # With a record's partners in one row, the passes below need no shuffle.
+    pairs = candidate_pairs(left, right, groups).groupBy("left_id").agg(partners).checkpoint()
     records, others = left.count(), right.count()
     rates, linked = [0.9] * len(fields), 0.5
     for _ in range(PASSES):
         scored = _scored(pairs, rates, linked, others)
-        agreed = [F.sum(F.col("probability") * F.col("agree")[n]) for n in range(len(fields))]
+        agreed = [F.sum(F.col("probability") * F.getbit("agree", F.lit(n))) for n in range(len(fields))]
         total, *sums = scored.agg(F.sum("probability"), *agreed).first()
         if not total:
             break
